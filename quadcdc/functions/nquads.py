@@ -166,6 +166,18 @@ def first_occurrences(sorted_keyed: Column) -> Column:
     )
 
 
+def stage(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed once per row, as the output of a one-row generator.
+
+    The optimizer copies a projected expression into every filter it pushes
+    below the projection; for the decoding expressions that would run the
+    regular expressions twice.  Filters on a generator's output are never
+    pushed below it, so each expensive stage is produced this way.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline_outer(F.array(packed)))
+
+
 def with_decoded_payload(df: DataFrame, payload: str, scope: Column, prefix: str = "nq") -> DataFrame:
     """Add the decoding of an N-Quads payload column to ``df``.
 
@@ -174,14 +186,15 @@ def with_decoded_payload(df: DataFrame, payload: str, scope: Column, prefix: str
     ``{prefix}_statements`` (statement lines, blank and comment lines not
     counted) and ``{prefix}_quads``: the payload's set of decoded quads, each
     with ``pos``, the 1-based number of the first statement that gives it.
-    ``scope`` names the document for blank-node labels.
+    ``scope`` names the document for blank-node labels.  Consumers should
+    expand ``{prefix}_quads`` with ``explode_outer``, which infers no filter.
     """
     groups, keyed = f"_{prefix}_groups", f"_{prefix}_keyed"
     valid, statements, quads = f"{prefix}_valid", f"{prefix}_statements", f"{prefix}_quads"
     lines = F.filter(F.split(F.col(payload), PAYLOAD_LINE_END), lambda ln: ~ln.rlike(BLANK_OR_COMMENT))
-    step1 = df.withColumn(groups, F.transform(lines, split_statement))
+    step1 = stage(df, **{groups: F.transform(lines, split_statement)})
     ok = F.col(payload).isNotNull() & F.forall(F.col(groups), groups_ok)
-    step2 = step1.withColumns({
+    step2 = stage(step1, **{
         valid: ok,
         statements: F.size(F.col(groups)),
         keyed: F.when(ok, F.array_sort(F.transform(
@@ -189,7 +202,7 @@ def with_decoded_payload(df: DataFrame, payload: str, scope: Column, prefix: str
             lambda g, i: F.struct(quad_from_groups(g, scope).alias("q"), (i + 1).alias("pos")),
         ))),
     }).drop(groups)
-    return step2.withColumn(quads, first_occurrences(F.col(keyed))).drop(keyed)
+    return stage(step2, **{quads: first_occurrences(F.col(keyed))}).drop(keyed)
 
 
 def parse_statement(line: Column, scope: Column) -> Column:

@@ -35,7 +35,8 @@ DECODED_COLUMNS = ["seq", "topic", "key", "ts", "pos", *QUAD]
 
 def decoded_quads(inputs: cl.Inputs) -> DataFrame:
     decoded = msg.decode_messages(msg.distinct_messages(inputs.messages()))
-    rows = decoded.where("nq_valid").select("seq", "topic", "key", "ts", F.explode("nq_quads").alias("q"))
+    rows = decoded.where("nq_valid").select("seq", "topic", "key", "ts", F.explode_outer("nq_quads").alias("q"))
+    rows = rows.where(F.col("q").isNotNull())
     return rows.select("seq", "topic", "key", "ts", F.col("q.pos").alias("pos"), *[F.col("q." + c).alias(c) for c in QUAD])
 
 

@@ -113,9 +113,9 @@ def change_rows_from_messages(classified: DataFrame, topics=CHANGE_TOPICS) -> Da
         "partition", F.col("key").alias("resource"), F.col("ts").alias("tx_ts"), "seq",
         topic_op(F.col("topic"), topics).alias("op"),
         topic_graph(F.col("topic"), topics).alias("_target"),
-        F.explode("nq_quads").alias("q"),
+        F.explode_outer("nq_quads").alias("q"),
     )
-    df = df.where(F.col("q.graph") == F.col("_target"))
+    df = df.where(F.col("q").isNotNull() & (F.col("q.graph") == F.col("_target")))
     return df.select("partition", "resource", "tx_ts", "seq", "op", *[F.col("q." + c).alias(c) for c in QUAD_COLUMNS])
 
 

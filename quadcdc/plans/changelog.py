@@ -29,10 +29,24 @@ class Inputs:
     tenants: Tenants
 
     def messages(self, topics=ALL_TOPICS, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-        return tables.read_messages(self.spark, self.data_dir, topics, stream, max_files_per_trigger)
+        df = tables.read_messages(self.spark, self.data_dir, topics, stream, max_files_per_trigger)
+        return df if stream else spread(df)
 
     def journals(self) -> DataFrame:
-        return tables.read_journals(self.spark, self.data_dir)
+        return spread(tables.read_journals(self.spark, self.data_dir))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it yields fewer splits than the cluster has.
+
+    Decoding is CPU-bound; a small input stored as one Parquet row group would
+    otherwise be decoded by a single task.  Large inputs already have many
+    splits and are left as they are, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
