@@ -21,7 +21,10 @@ from quadcdc.operators import notify as nt
 from quadcdc.operators import replay
 from quadcdc.operators import routing as rt
 from quadcdc.plans import changelog as cl
+from quadcdc.plans import service as svc
+from quadcdc.plans.store import Store
 from quadcdc.sources import tables
+from quadcdc.streaming import service as stream
 from quadcdc.vocab import (
     CACHE_REFRESH, CHANGE_TOPICS, CONTAINMENT_ADD, CONTAINMENT_DELETE, MEMBERSHIP_ADD, MEMBERSHIP_DELETE,
     PREFER_CONTAINMENT, PREFER_MEMBERSHIP, QUAD_COLUMNS,
@@ -125,9 +128,8 @@ def union_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Change flows ------------------------------------------------------------
 
 def _flow(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    inputs = cl.open_inputs(spark, data_dir)
-    judged = cl.classified(inputs, (topic,))
-    return msg.distinct_messages(judged.where("accepted")).select("seq", "key", "value", "ts")
+    """Apply one change topic: change rows, rejects and the dirty stream are written; forwarded rows returned."""
+    return _apply_flow(spark, data_dir, topic)
 
 
 def membership_add(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,3 +330,163 @@ def export_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource's change rows as one RDF Patch journal."""
     return jr.export_patches(replay.ordered(cl.change_log(cl.open_inputs(spark, data_dir))))
+
+
+# --- Stored state: backfill, upserts, compaction ------------------------------
+
+def _snapshot_columns(df: DataFrame) -> DataFrame:
+    return df.select(*replay.SNAPSHOT_COLUMNS)
+
+
+def backfill_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import journals and all change messages; write changes, snapshot, metadata, rejects and quarantine.
+
+    Returns the stored snapshot, read back from the written tables.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "backfill")
+    svc.backfill(store, inputs)
+    return _snapshot_columns(store.current_snapshot())
+
+
+def _seq_cut(messages: DataFrame, fraction: float) -> int:
+    """A sequence number that splits the messages at roughly ``fraction``."""
+    return int(messages.approxQuantile("seq", [fraction], 0.001)[0])
+
+
+def upsert_snapshots(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
+    """Build the store from journals and messages before ``cut``, then merge the later messages.
+
+    The merge appends the later batch's change rows and rewrites only the
+    snapshots and metadata of the resources it touched.  Running the merge a
+    second time changes nothing.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    changes_topics = inputs.messages(msg.CHANGE_TOPIC_NAMES)
+    cut = _seq_cut(changes_topics, 0.5) if cut is None else cut
+    store = Store.create(spark, "upsert")
+    svc.import_journals(store, inputs.journals())
+    svc.apply_changes(store, "before", changes_topics.where(F.col("seq") < cut), inputs.tenants)
+    svc.rebuild(store, base=True)
+    for _ in range(2):
+        svc.upsert(store, "after", changes_topics.where(F.col("seq") >= cut), inputs.tenants)
+    return _snapshot_columns(store.current_snapshot())
+
+
+def compact_snapshots(spark: SparkSession, data_dir: str, refreshes: int = 4) -> DataFrame:
+    """Refresh the store in several batches (one generation each), then compact it to one generation."""
+    inputs = cl.open_inputs(spark, data_dir)
+    changes_topics = inputs.messages(msg.CHANGE_TOPIC_NAMES)
+    cuts = changes_topics.approxQuantile("seq", [i / refreshes for i in range(1, refreshes)], 0.001)
+    bounds = [None, *[int(c) for c in cuts], None]
+    store = Store.create(spark, "compact")
+    svc.import_journals(store, inputs.journals())
+    svc.rebuild(store, base=True)
+    for i in range(refreshes):
+        lo, hi = bounds[i], bounds[i + 1]
+        part = changes_topics
+        if lo is not None:
+            part = part.where(F.col("seq") >= lo)
+        if hi is not None:
+            part = part.where(F.col("seq") < hi)
+        svc.upsert(store, f"refresh-{i}", part, inputs.tenants)
+    svc.compact(store)
+    return _snapshot_columns(store.current_snapshot())
+
+
+def append_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record one transaction per accepted change message; a retried batch replaces its rows.
+
+    Writes the change rows to the change table and returns one summary row
+    per accepted message with the number of change rows it recorded.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "append")
+    judged = cl.classified(inputs, msg.CHANGE_TOPIC_NAMES)
+    for _ in range(2):
+        store.write_batch("changes", "batch-0", replay.from_messages(
+            msg.change_rows_from_messages(judged).dropDuplicates(["seq", *QUAD])))
+    return append_changes_summary(judged)
+
+
+def _apply_flow(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, topic)
+    dirty = svc.apply_changes(store, "batch-0", inputs.messages((topic,)), inputs.tenants, {topic: CHANGE_TOPICS[topic]})
+    return msg.distinct_messages(dirty).select("seq", "key", "value", "ts")
+
+
+def refresh_and_notify(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
+    """Rebuild every requested resource, then publish one notification per rebuilt request.
+
+    Requests are the coalesced accepted change messages plus the distinct
+    refresh-topic messages.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "refresh")
+    svc.import_journals(store, inputs.journals())
+    dirty = svc.apply_changes(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
+    requests = svc.coalesced_requests(dirty, window_seconds).unionByName(
+        refresh_requests(inputs).select("seq", "key", "value", "ts"))
+    return svc.refresh_and_notify(store, "requests-0", requests, inputs.tenants)
+
+
+# --- Streaming ----------------------------------------------------------------
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All topics read as a stream with a declared schema; every delivered row comes back unchanged."""
+    inputs = cl.open_inputs(spark, data_dir)
+    return stream.read_topics_as_stream(inputs, Store.create(spark, "read"), None)
+
+
+def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the refresh topic to an output folder; a reader sees each record (by seq) once."""
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "publish")
+    source = inputs.messages((CACHE_REFRESH,), stream=True).select("seq", "key", "value")
+    for _ in range(2):
+        stream.publish(source, store, "published", "publish").awaitTermination()
+    out = spark.read.parquet(store.path("published"))
+    return out.dropDuplicates(["seq"]).select("seq", "key", "value")
+
+
+def ingest_change_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change topics into the change table (with rejects and the dirty stream)."""
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "ingest")
+    stream.start_ingest(inputs, store).awaitTermination()
+    rows = svc.read_changes(store).dropDuplicates(["seq", *QUAD])
+    return rows.select("partition", "resource", "tx_ts", "seq", "op", *QUAD)
+
+
+def stream_current_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live membership and containment quads, kept up to date by a streaming query."""
+    inputs = cl.open_inputs(spark, data_dir)
+    members = Store.create(spark, "members")
+    stream.start_members(inputs, members).awaitTermination()
+    current = members.current_snapshot()
+    return current.select(partition_of_key(F.col("resource")).alias("partition"), "resource", *QUAD)
+
+
+def coalesce_triggered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh requests fired per pane (micro-batch): one per key and pane, the earliest message."""
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "triggered")
+    stream.start_ingest(inputs, store).awaitTermination()
+    requests = store.path("requests")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        panes = co.coalesce_per_key(batch).withColumn("pane", F.lit(batch_id))
+        store.write_batch("requests", f"pane-{batch_id:08d}", panes)
+
+    (stream.dirty_stream(store).writeStream.foreachBatch(each)
+     .option("checkpointLocation", store.path("_checkpoints/triggered"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.parquet(requests).select("key", "seq", "value", "ts", "messages", "pane")
+
+
+def run_change_service(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
+    """Run the whole service over the journals and the message stream; return the final snapshot."""
+    inputs = cl.open_inputs(spark, data_dir)
+    store = stream.run_service(inputs, Store.create(spark, "service"), window_seconds)
+    return _snapshot_columns(store.current_snapshot())

@@ -36,7 +36,7 @@ def read_topic_table(spark: SparkSession, path: str, topics=ALL_TOPICS, stream:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(path)
+        df = reader.parquet(stream_path(path))
     else:
         df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     if topics is not None:
@@ -44,6 +44,18 @@ def read_topic_table(spark: SparkSession, path: str, topics=ALL_TOPICS, stream:
     return df.select(*MESSAGE_COLUMNS)
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for a table stored as one file or as a folder.
+
+    The stream source lists a folder; an exact-match glob on the last path
+    element lets it follow a single file as well as a folder of part files.
+    """
+    head, _, tail = path.rstrip("/").rpartition("/")
+    if any(ch in tail for ch in "*?[{"):
+        return path
+    return f"{head}/{{{tail}}}"
+
+
 def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics=ALL_TOPICS,
                       stream: bool = True, options: dict | None = None) -> DataFrame:
     """Read the same message schema from Kafka topics (needs the Kafka connector on the classpath).
