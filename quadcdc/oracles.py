@@ -69,7 +69,7 @@ WHERE topic IN ('membership-add', 'membership-delete', 'containment-add', 'conta
 # Earliest message (by ts, then seq) of every non-null key, and its number of messages.
 EARLIEST_MESSAGE_PER_KEY = """
 WITH m AS (SELECT DISTINCT seq, key, value, ts FROM topic_messages WHERE key IS NOT NULL)
-SELECT key, arg_min(seq, (ts, seq)) AS seq, arg_min(value, (ts, seq)) AS value,
+SELECT key, arg_min(seq, (ts, seq)) AS seq, arg_min_null(value, (ts, seq)) AS value,
        min(ts) AS ts, count(*) AS messages
 FROM m GROUP BY key
 """
@@ -79,7 +79,7 @@ EARLIEST_MESSAGE_PER_KEY_AND_SECOND = """
 WITH m AS (SELECT DISTINCT seq, key, value, ts, time_bucket(INTERVAL 1 SECOND, ts) AS window_start
            FROM topic_messages WHERE key IS NOT NULL)
 SELECT key, window_start, window_start + INTERVAL 1 SECOND AS window_end,
-       arg_min(seq, (ts, seq)) AS seq, arg_min(value, (ts, seq)) AS value,
+       arg_min(seq, (ts, seq)) AS seq, arg_min_null(value, (ts, seq)) AS value,
        min(ts) AS ts, count(*) AS messages
 FROM m GROUP BY key, window_start
 """
