@@ -23,6 +23,7 @@ from quadcdc.operators import routing as rt
 from quadcdc.plans import changelog as cl
 from quadcdc.plans import service as svc
 from quadcdc.plans.store import Store
+from quadcdc.session import materialize
 from quadcdc.sources import tables
 from quadcdc.streaming import service as stream
 from quadcdc.vocab import (
@@ -224,7 +225,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-05-07T
 
 def version_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource's snapshot at each of its version times."""
-    changes = cl.change_log(cl.open_inputs(spark, data_dir))
+    changes = materialize(cl.change_log(cl.open_inputs(spark, data_dir)))
     return replay.version_snapshots(changes, cl.replayed(changes).resources)
 
 

@@ -16,6 +16,7 @@ from quadcdc.operators import journals as jr
 from quadcdc.operators import messages as msg
 from quadcdc.operators import replay
 from quadcdc.operators.routing import Tenants, load_tenants
+from quadcdc.session import materialize
 from quadcdc.sources import tables
 from quadcdc.vocab import ALL_TOPICS
 
@@ -81,18 +82,40 @@ def known_resources(changes: DataFrame) -> DataFrame:
     return changes.select("resource").distinct()
 
 
-@dataclass
 class Replayed:
-    """The replayed state of every resource: per-quad state and per-resource state."""
+    """The replayed state of every resource: per-quad state and per-resource state.
+
+    The per-quad state feeds both the snapshot (its live quads) and the
+    per-resource state (modified time, metadata).  When more than one of
+    them is used, it is materialised once with a reliable checkpoint in the
+    session's checkpoint folder, so the change log is decoded and folded only
+    once instead of once per consumer.
+    """
+
+    def __init__(self, quads: DataFrame):
+        self._quads = quads
+        self._stored: DataFrame | None = None
+
+    @property
+    def quads(self) -> DataFrame:
+        return self._quads
+
+    def shared_quads(self) -> DataFrame:
+        if self._stored is None:
+            self._stored = materialize(self._quads)
+        return self._stored
 
-    quads: DataFrame
-    resources: DataFrame
+    @property
+    def resources(self) -> DataFrame:
+        """Per-resource state; computed from the shared per-quad state."""
+        return replay.resource_state(self.shared_quads() if self._stored is not None else self._quads)
 
     def snapshot(self) -> DataFrame:
-        return replay.snapshot(self.quads, self.resources)
+        quads = self.shared_quads()
+        return replay.snapshot(quads, replay.resource_state(quads))
 
     def live(self) -> DataFrame:
-        return replay.live_quads(self.quads)
+        return replay.live_quads(self._quads)
 
     def metadata(self) -> DataFrame:
         return self.resources.select(
@@ -100,8 +123,7 @@ class Replayed:
 
 
 def replayed(changes: DataFrame) -> Replayed:
-    quads = replay.quad_state(changes)
-    return Replayed(quads, replay.resource_state(quads))
+    return Replayed(replay.quad_state(changes))
 
 
 def requested_changes(changes: DataFrame, requests: DataFrame) -> DataFrame:
