@@ -101,10 +101,17 @@ def validate_partition_settings(spark: SparkSession, data_dir: str) -> DataFrame
     return rt.settings_problems(tables.read_settings(spark, data_dir))
 
 
-def classified_all(inputs: cl.Inputs, changes: DataFrame | None = None) -> DataFrame:
-    """Every delivered row judged, ``unknown_resource`` included."""
-    changes = changes if changes is not None else cl.change_log(inputs)
-    return cl.classified(inputs, resources=cl.known_resources(changes))
+def classified_all(inputs: cl.Inputs) -> DataFrame:
+    """Every delivered row judged, ``unknown_resource`` included.
+
+    Messages are decoded once: the judged rows are written to the checkpoint
+    folder, the change log (journals + accepted change messages) is derived
+    from them, and its resources settle the refresh requests.
+    """
+    judged = materialize(cl.classified(inputs).drop("data_path", "base_url"))
+    changes = cl.journal_changes(inputs).unionByName(
+        replay.from_messages(msg.change_rows_from_messages(judged)))
+    return msg.with_unknown_resources(judged, cl.known_resources(changes))
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

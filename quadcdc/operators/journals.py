@@ -38,7 +38,12 @@ def journal_lines(journals: DataFrame) -> DataFrame:
     ).select("journal_path", "resource", (F.col("_i") + 1).alias("pos"), "line")
 
 
-def _classified_lines(journals: DataFrame) -> DataFrame:
+def classify_lines(journals: DataFrame) -> DataFrame:
+    """Every journal line with its transaction (``seg``), the transaction's TX line, end, header and defects.
+
+    Import and quarantine are both read off this table, so a job that needs
+    both can compute it once.
+    """
     lines = journal_lines(journals)
     marker = F.regexp_extract(F.col("line"), _MARKER, 1)
     op = F.regexp_extract(F.col("line"), _CHANGE_PREFIX, 1)
@@ -96,7 +101,11 @@ def import_change_rows(journals: DataFrame) -> DataFrame:
     subjects belong to the journal's resource; blank nodes are scoped by the
     journal's path.
     """
-    lines = _classified_lines(journals.where(F.col("resource").isNotNull()))
+    return change_rows_from_lines(classify_lines(journals.where(F.col("resource").isNotNull())))
+
+
+def change_rows_from_lines(lines: DataFrame) -> DataFrame:
+    """Change rows of the kept transactions, from :func:`classify_lines` output."""
     kept = lines.where(
         F.col("inside") & F.col("op").isNotNull() & F.col("tx_line").isNotNull() & _transaction_reason().isNull()
     )
@@ -129,7 +138,11 @@ def journal_quarantine(journals: DataFrame) -> DataFrame:
     is not one valid change); ``no_resource`` for a journal whose resource is
     unknown (``tx_line`` null).
     """
-    lines = _classified_lines(journals.where(F.col("resource").isNotNull()))
+    return quarantine_from_lines(classify_lines(journals.where(F.col("resource").isNotNull())), journals)
+
+
+def quarantine_from_lines(lines: DataFrame, journals: DataFrame) -> DataFrame:
+    """Quarantine rows from :func:`classify_lines` output, plus journals without a resource."""
     bad = lines.where((F.col("pos") == F.col("tx_line"))).select(
         "journal_path", F.col("tx_line").cast("int").alias("tx_line"), _transaction_reason().alias("reason"),
     ).where(F.col("reason").isNotNull())

@@ -90,14 +90,25 @@ def classify_messages(messages: DataFrame, tenants: Tenants, resources: DataFram
     keys are rejected as ``unknown_resource``.
     """
     df = with_route(decode_messages(messages), tenants, columns=route_columns)
-    known = None
-    if resources is not None:
-        res = resources.select(F.col("resource").alias("_known_key")).distinct().withColumn("_known", F.lit(True))
-        df = df.join(res, (F.col("topic") == F.lit(CACHE_REFRESH)) & (F.col("key") == F.col("_known_key")), "left")
-        known = F.coalesce(F.col("_known"), F.lit(False))
-    reason = reject_reason(F.col("key"), F.col("routable"), F.col("value"), F.col("nq_valid"), F.col("topic"), known)
+    reason = reject_reason(F.col("key"), F.col("routable"), F.col("value"), F.col("nq_valid"), F.col("topic"), None)
     df = df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    return df.drop("_known_key", "_known")
+    return df if resources is None else with_unknown_resources(df, resources)
+
+
+def with_unknown_resources(judged: DataFrame, resources: DataFrame) -> DataFrame:
+    """Reject refresh requests whose resource has no change rows as ``unknown_resource``.
+
+    Only refresh requests that passed every earlier test are joined with the
+    resource list, so the other messages (most of them, and every message of
+    a hot change key) are not shuffled for it.
+    """
+    pending = (F.col("topic") == F.lit(CACHE_REFRESH)) & F.col("reason").isNull()
+    known = resources.select(F.col("resource").alias("_known_key")).distinct().withColumn("_known", F.lit(True))
+    asked = judged.where(pending)
+    asked = asked.join(known, asked["key"] == known["_known_key"], "left")
+    asked = asked.withColumn("reason", F.when(F.col("_known").isNull(), F.lit(UNKNOWN_RESOURCE)))
+    asked = asked.withColumn("accepted", F.col("reason").isNull()).drop("_known_key", "_known")
+    return judged.where(~F.coalesce(pending, F.lit(False))).unionByName(asked)
 
 
 def change_rows_from_messages(classified: DataFrame, topics=CHANGE_TOPICS) -> DataFrame:

@@ -55,9 +55,16 @@ def apply_changes(store: Store, batch: str, messages: DataFrame, tenants: Tenant
 
 
 def import_journals(store: Store, journals: DataFrame) -> None:
-    """Import stored journals into the change log, and quarantine what cannot be imported."""
-    store.write_batch("changes", "journals", replay.from_journals(jr.import_change_rows(journals)))
-    store.write_batch("quarantine", "journals", jr.journal_quarantine(journals))
+    """Import stored journals into the change log, and quarantine what cannot be imported.
+
+    The journals' lines are classified once and kept for both outputs.
+    """
+    lines = jr.classify_lines(journals.where(F.col("resource").isNotNull())).persist()
+    try:
+        store.write_batch("changes", "journals", replay.from_journals(jr.change_rows_from_lines(lines)))
+        store.write_batch("quarantine", "journals", jr.quarantine_from_lines(lines, journals))
+    finally:
+        lines.unpersist()
 
 
 def rebuild(store: Store, resources: DataFrame | None = None, base: bool = False) -> int:
