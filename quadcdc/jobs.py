@@ -28,7 +28,7 @@ from quadcdc.sources import tables
 from quadcdc.streaming import service as stream
 from quadcdc.vocab import (
     CACHE_REFRESH, CHANGE_TOPICS, CONTAINMENT_ADD, CONTAINMENT_DELETE, MEMBERSHIP_ADD, MEMBERSHIP_DELETE,
-    PREFER_CONTAINMENT, PREFER_MEMBERSHIP, QUAD_COLUMNS,
+    PREFER_CONTAINMENT, QUAD_COLUMNS, UNKNOWN_RESOURCE,
 )
 
 QUAD = list(QUAD_COLUMNS)
@@ -115,8 +115,10 @@ def classified_all(inputs: cl.Inputs) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with ``accepted`` and its first reject reason."""
-    return msg.split_rejects(classified_all(cl.open_inputs(spark, data_dir)))
+    """Every message with ``accepted`` and its first reject reason; rejected ones are also written."""
+    judged = classified_all(cl.open_inputs(spark, data_dir))
+    Store.create(spark, "rejects").write_batch("rejects", "all", msg.rejects_table(judged, "change"))
+    return msg.split_rejects(judged)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +180,10 @@ def import_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journal_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Journal transactions that cannot be imported, with the reason."""
-    return jr.journal_quarantine(tables.read_journals(spark, data_dir))
+    """Journal transactions that cannot be imported, with the reason, written next to the imported rows."""
+    store = Store.create(spark, "quarantine")
+    svc.import_journals(store, tables.read_journals(spark, data_dir))
+    return store.read_table("quarantine").drop("batch")
 
 
 # --- Replay ------------------------------------------------------------------
@@ -213,8 +217,9 @@ def version_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resource_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-resource metadata table."""
-    return cl.replayed(cl.change_log(cl.open_inputs(spark, data_dir))).metadata()
+    """The per-resource metadata table, written and read back."""
+    metadata = cl.replayed(cl.change_log(cl.open_inputs(spark, data_dir))).metadata()
+    return Store.create(spark, "metadata").publish("resources", "all", metadata)
 
 
 def container_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +236,10 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-05-07T
 
 
 def version_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's snapshot at each of its version times."""
+    """Every resource's snapshot at each of its version times, written clustered by resource and version."""
     changes = materialize(cl.change_log(cl.open_inputs(spark, data_dir)))
-    return replay.version_snapshots(changes, cl.replayed(changes).resources)
+    versions = replay.version_snapshots(changes, cl.replayed(changes).resources)
+    return Store.create(spark, "versions").write_clustered("versions", versions, "resource", "version")
 
 
 def net_changes_between(spark: SparkSession, data_dir: str, from_ts: str = "2026-05-06T00:00:00Z",
@@ -259,18 +265,37 @@ def accepted_change_rows(inputs: cl.Inputs) -> DataFrame:
 
 
 def coalesce_bypass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted change row relayed as a refresh request (window off)."""
-    return co.coalesce_bypass(accepted_change_rows(cl.open_inputs(spark, data_dir)))
+    """Every accepted change row relayed as a refresh request (window off), published as is."""
+    requests = co.coalesce_bypass(accepted_change_rows(cl.open_inputs(spark, data_dir)))
+    return Store.create(spark, "bypass").publish("requests", "all", requests)
 
 
 def coalesce_refresh_requests(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
-    """At most one refresh request per key and window (or every row when the window is off)."""
-    return co.coalesce_requests(accepted_change_rows(cl.open_inputs(spark, data_dir)), window_seconds)
+    """At most one refresh request per key and window (or every row when the window is off).
+
+    The change topics are ingested as a stream first; the requests are made
+    from the dirty stream that ingest wrote and published to the refresh table.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "requests")
+    stream.start_ingest(inputs, store).awaitTermination()
+    dirty = store.read_table("dirty", svc.DIRTY_SCHEMA).drop("batch")
+    return store.publish("requests", "all", co.coalesce_requests(dirty, window_seconds))
 
 
 def drop_late(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
-    """Coalescing with zero allowed lateness: rows whose window had closed are dropped."""
-    return co.drop_late(accepted_change_rows(cl.open_inputs(spark, data_dir)), window_seconds)
+    """Coalescing with zero allowed lateness: rows whose window had closed are dropped.
+
+    Every accepted message still records its change rows; the dropped rows
+    are written to the ``late`` table, and their count to ``metrics``.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "late")
+    dirty = svc.apply_changes(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
+    flagged = materialize(co.late_messages(dirty, window_seconds))
+    late = store.publish("late", "all", flagged.where("late").drop("late"))
+    store.write_batch("metrics", "all", late.agg(F.count(F.lit(1)).alias("dropped_late_messages")))
+    return co.coalesce_tumbling(flagged.where(~F.col("late")), window_seconds)
 
 
 # --- Notifications and refresh ------------------------------------------------
@@ -298,25 +323,29 @@ def refresh_requests(inputs: cl.Inputs) -> DataFrame:
 
 
 def known_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh requests for resources that have something stored."""
+    """Refresh requests for resources that have something stored; the others are rejected."""
     inputs = cl.open_inputs(spark, data_dir)
-    known = cl.known_resources(cl.change_log(inputs)).withColumnRenamed("resource", "key")
-    return refresh_requests(inputs).join(known, "key", "left_semi").select("seq", "key", "ts")
-
-
-def refreshed_snapshot(inputs: cl.Inputs, requests: DataFrame) -> tuple[DataFrame, cl.Replayed]:
-    """Snapshot of the requested, routable resources that have change rows."""
-    routed = rt.with_route(requests.select("key"), inputs.tenants, columns=()).where("routable")
-    changes = cl.requested_changes(cl.change_log(inputs), routed)
-    state = cl.replayed(changes)
-    return state.snapshot(), state
+    known = cl.known_resources(cl.change_log(inputs)).select(F.col("resource").alias("key"), F.lit(True).alias("_known"))
+    requests = materialize(refresh_requests(inputs).join(known, "key", "left"))
+    dropped = requests.where(F.col("_known").isNull()).select(
+        "topic", "key", "value", "ts", "seq", F.lit("refresh").alias("stage"), F.lit(UNKNOWN_RESOURCE).alias("reason"))
+    Store.create(spark, "known").write_batch("rejects", "all", dropped)
+    return requests.where(F.col("_known")).select("seq", "key", "ts")
 
 
 def refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuilt snapshots of the resources named by refresh requests."""
+    """Rebuild the stored snapshots of the resources named by refresh requests.
+
+    The store is first filled with the change log (journals and change
+    messages); the requests then rebuild only their resources, from only
+    their change rows, as a new generation.
+    """
     inputs = cl.open_inputs(spark, data_dir)
-    snap, _ = refreshed_snapshot(inputs, refresh_requests(inputs))
-    return snap
+    store = Store.create(spark, "refresh")
+    svc.import_journals(store, inputs.journals())
+    svc.apply_changes(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
+    requests = refresh_requests(inputs).select("topic", "seq", "key", "value", "ts")
+    return _snapshot_columns(svc.refresh(store, "requests-0", requests, inputs.tenants))
 
 
 # --- Exports -----------------------------------------------------------------
@@ -326,18 +355,21 @@ def backfilled(inputs: cl.Inputs) -> cl.Replayed:
 
 
 def export_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's snapshot as an N-Quads document."""
-    return ex.export_nquads(backfilled(cl.open_inputs(spark, data_dir)).snapshot())
+    """Every resource's snapshot as an N-Quads document, written one row per resource."""
+    docs = ex.export_nquads(backfilled(cl.open_inputs(spark, data_dir)).snapshot())
+    return Store.create(spark, "nquads").publish("documents", "nquads", docs)
 
 
 def export_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's metadata as a JSON-LD document."""
-    return ex.export_metadata(backfilled(cl.open_inputs(spark, data_dir)).metadata())
+    """Every resource's metadata as a JSON-LD document, written one row per resource."""
+    docs = ex.export_metadata(backfilled(cl.open_inputs(spark, data_dir)).metadata())
+    return Store.create(spark, "jsonld").publish("documents", "jsonld", docs)
 
 
 def export_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's change rows as one RDF Patch journal."""
-    return jr.export_patches(replay.ordered(cl.change_log(cl.open_inputs(spark, data_dir))))
+    """Every resource's change rows as one RDF Patch journal, written one row per resource."""
+    docs = jr.export_patches(replay.ordered(cl.change_log(cl.open_inputs(spark, data_dir))))
+    return Store.create(spark, "patches").publish("documents", "patches", docs)
 
 
 # --- Stored state: backfill, upserts, compaction ------------------------------

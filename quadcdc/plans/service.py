@@ -45,8 +45,8 @@ def apply_changes(store: Store, batch: str, messages: DataFrame, tenants: Tenant
     judged = msg.classify_messages(messages, tenants, route_columns=()).persist()
     try:
         rows = msg.change_rows_from_messages(judged, topics).dropDuplicates(["seq", *QUAD])
-        store.write_batch("changes", batch, replay.from_messages(rows))
-        store.write_batch("rejects", batch, msg.rejects_table(judged, "change"))
+        store.write_batch("changes", batch, first_time(store, "changes", batch, replay.from_messages(rows)))
+        store.write_batch("rejects", batch, first_time(store, "rejects", batch, msg.rejects_table(judged, "change")))
         accepted = msg.accepted_rows(judged, topics)
         store.write_batch("dirty", batch, accepted)
     finally:
@@ -54,6 +54,22 @@ def apply_changes(store: Store, batch: str, messages: DataFrame, tenants: Tenant
     return store.read_table("dirty").where(F.col("batch") == batch).drop("batch")
 
 
+def first_time(store: Store, table: str, batch: str, rows: DataFrame) -> DataFrame:
+    """Drop rows of messages that an earlier batch of ``table`` already recorded (redeliveries).
+
+    Redelivered copies carry the sequence number of the original, so only
+    stored rows at or above the batch's smallest ``seq`` can match; the filter
+    lets the scan skip older files by their statistics.
+    """
+    if not store._exists(store.path(table)):
+        return rows
+    low = rows.agg(F.min("seq")).first()[0]
+    if low is None:
+        return rows
+    earlier = store.read_table(table).where((F.col("batch") != batch) & (F.col("seq") >= low)).select("seq")
+    return rows.join(earlier.distinct(), "seq", "left_anti")
+
+
 def import_journals(store: Store, journals: DataFrame) -> None:
     """Import stored journals into the change log, and quarantine what cannot be imported.
 
@@ -129,8 +145,31 @@ def coalesced_requests(dirty: DataFrame, window_seconds: int) -> DataFrame:
     return req.select("seq", "key", "value", "ts")
 
 
-def known_request_keys(requests: DataFrame, tenants: Tenants) -> DataFrame:
-    return with_route(requests, tenants, columns=()).where("routable")
+def refresh(store: Store, batch: str, requests: DataFrame, tenants: Tenants) -> DataFrame:
+    """Rebuild the snapshots and metadata of the requested resources, ignoring payloads.
+
+    A request is rebuilt when its key is routable and its resource has change
+    rows; only those resources' change rows are read.  Rejected requests go
+    to the rejects table with their reason, rebuilt requests are forwarded
+    unchanged to the ``refreshed`` table.  Returns the rebuilt snapshot rows.
+    """
+    known = read_changes(store).select(F.col("resource").alias("_known_key")).distinct()
+    routed = with_route(requests, tenants, columns=())
+    judged = routed.join(known, routed["key"] == known["_known_key"], "left").withColumn(
+        "reason",
+        F.when(~has_partition(F.col("key")), F.lit(BAD_KEY))
+        .when(~F.col("routable"), F.lit(UNKNOWN_PARTITION))
+        .when(F.col("_known_key").isNull(), F.lit(UNKNOWN_RESOURCE)),
+    ).drop("_known_key").persist()
+    try:
+        rebuilt = judged.where(F.col("reason").isNull())
+        gen = rebuild(store, rebuilt.select(F.col("key").alias("resource")))
+        failed = judged.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
+        store.write_batch("rejects", batch, msg.rejects_table(failed, "refresh"))
+        store.write_batch("refreshed", batch, rebuilt.select("topic", "seq", "key", "value", "ts"))
+    finally:
+        judged.unpersist()
+    return store.spark.read.parquet(f"{store.path('snapshot')}/generation={gen}")
 
 
 def upsert(store: Store, batch: str, messages: DataFrame, tenants: Tenants) -> int:

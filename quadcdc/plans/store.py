@@ -51,6 +51,17 @@ class Store:
         """Write (or rewrite) one batch folder of an append-only table."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
 
+    def publish(self, table: str, batch: str, df: DataFrame) -> DataFrame:
+        """Write one batch of a table and return what a reader of that batch sees."""
+        self.write_batch(table, batch, df)
+        return self.spark.read.parquet(f"{self.path(table)}/batch={batch}")
+
+    def write_clustered(self, table: str, df: DataFrame, *keys: str) -> DataFrame:
+        """Write a table clustered by ``keys``: range-partitioned and sorted, so each key's rows are
+        contiguous in few files while a key with very many rows still spans several files."""
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table))
+
     def read_table(self, table: str, schema: str | None = None) -> DataFrame:
         """All batches of a table, or an empty frame of ``schema`` when none was written yet."""
         path = self.path(table)
