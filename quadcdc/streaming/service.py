@@ -27,6 +27,7 @@ from quadcdc.plans import changelog as cl
 from quadcdc.plans import service as svc
 from quadcdc.plans.store import Store
 from quadcdc.sources import tables
+from quadcdc.streaming.windows import coalesce_windows
 from quadcdc.vocab import CACHE_REFRESH
 
 
@@ -85,6 +86,36 @@ def start_refresh(inputs: cl.Inputs, store: Store, name: str = "refresh", window
     return _trigger(writer, processing_seconds).start()
 
 
+def start_refresh_event_time(inputs: cl.Inputs, store: Store, name: str = "refresh-windows",
+                             window_seconds: int = 1, lateness_seconds: int = 0,
+                             processing_seconds: int | None = None) -> list[StreamingQuery]:
+    """Refresh with event-time coalescing: one request per key and closed window.
+
+    Windows close when the watermark (latest event time minus the allowed
+    lateness) passes their end; dirty rows for a closed window are dropped
+    from coalescing, though their change rows are already in the journal.
+    Direct refresh requests run as a second query and skip coalescing.
+    Returns both queries.
+    """
+    windows = coalesce_windows(dirty_stream(store), window_seconds, lateness_seconds)
+
+    def each_window(batch: DataFrame, batch_id: int) -> None:
+        svc.refresh_and_notify(store, f"{name}-{batch_id:08d}", batch.select("seq", "key", "value", "ts"),
+                               inputs.tenants)
+
+    def each_direct(batch: DataFrame, batch_id: int) -> None:
+        requests = msg.distinct_messages(batch).select("seq", "key", "value", "ts")
+        svc.refresh_and_notify(store, f"{name}-direct-{batch_id:08d}", requests, inputs.tenants)
+
+    first = _trigger(windows.writeStream.outputMode("append").foreachBatch(each_window)
+                     .option("checkpointLocation", store.path(f"_checkpoints/{name}")), processing_seconds).start()
+    direct = inputs.messages((CACHE_REFRESH,), stream=True)
+    second = _trigger(direct.writeStream.foreachBatch(each_direct)
+                      .option("checkpointLocation", store.path(f"_checkpoints/{name}-direct")),
+                      processing_seconds).start()
+    return [first, second]
+
+
 def run_service(inputs: cl.Inputs, store: Store, window_seconds: int = 1, max_files_per_trigger: int | None = None,
                 import_journals: bool = True) -> Store:
     """Run the whole service until the input is consumed: journals, ingest, then refresh.

@@ -59,3 +59,38 @@ def test_read_and_write_messages_keep_every_row(spark, small_dir):
     refresh = {(r[4], r[1], r[2]) for r in batch if r[0] == "cache-refresh"}
     assert {(r.seq, r.key, r.value) for r in published} == refresh
     assert len(published) == len({r[0] for r in refresh})
+
+
+def test_event_time_windows_drop_rows_of_closed_windows(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from quadcdc.sources.tables import MESSAGE_SCHEMA
+    from quadcdc.streaming.windows import start_coalescing
+    from tests.conftest import MESSAGE_TYPE
+
+    src = tmp_path / "in"
+    src.mkdir()
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+    def batch(i, rows):
+        recs = [dict(seq=s, topic="containment-add", key=k, value=f"v{s}", ts=t0 + dt.timedelta(seconds=sec))
+                for s, k, sec in rows]
+        pq.write_table(pa.Table.from_pylist(recs, schema=MESSAGE_TYPE), src / f"part-{i}.parquet")
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(src))
+    # Made-up arrivals: key a twice in window [0,1), b in [1,2); then a row for the closed
+    # window [0,1) arrives after the watermark moved to 5 s; the last row only moves time on.
+    batch(0, [(1, "a", 0.2), (2, "a", 0.7), (3, "b", 1.5), (3, "b", 1.5)])
+    batch(1, [(4, "c", 5.0)])
+    batch(2, [(5, "a", 0.9)])
+    batch(3, [(6, "d", 9.0)])
+    query = start_coalescing(stream, out, ckpt, window_seconds=1, lateness_seconds=0)
+    query.awaitTermination()
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for p in query.recentProgress for op in p.get("stateOperators", []))
+    got = {(r.key, r.seq, r.messages) for r in spark.read.parquet(out).collect()}
+    assert got == {("a", 1, 2), ("b", 3, 1), ("c", 4, 1)}
+    assert dropped >= 1
