@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadcdc.functions.keys import public_url
+from quadcdc.functions.timefmt import instant_literal
 from quadcdc.operators.messages import classify_messages, distinct_messages
 from quadcdc.operators.routing import Tenants
 
@@ -34,7 +35,7 @@ def activity_stream_json(fields: dict) -> Column:
         F.concat(F.lit("urn:event:"), F.sha2(F.concat_ws("|", fields["key"], fields["seq"].cast("string")), 256)).alias("id"),
         F.lit(EVENT_TYPE).alias("type"),
         F.struct(F.col(fields["object_id_col"]).alias("id")).alias("object"),
-        F.date_format(fields["ts"], "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("published"),
+        instant_literal(fields["ts"]).alias("published"),
     ))
 
 

@@ -44,10 +44,12 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be decoded by a single task.  Large inputs already have many
     splits and are left as they are, so no shuffle is added at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan's own splits
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
