@@ -205,12 +205,6 @@ def with_decoded_payload(df: DataFrame, payload: str, scope: Column, prefix: str
     return stage(step2, **{quads: first_occurrences(F.col(keyed))}).drop(keyed)
 
 
-def parse_statement(line: Column, scope: Column) -> Column:
-    """Parse a single statement line into ``struct(ok, quad)`` (for small, one-off uses)."""
-    groups = split_statement(line)
-    return F.struct(groups_ok(groups).alias("ok"), quad_from_groups(groups, scope).alias("quad"))
-
-
 # --- Encoding ----------------------------------------------------------------
 
 _IRI_FORBIDDEN = r"[\x00-\x20<>\"{}|^`\\]"

@@ -32,7 +32,6 @@ from quadcdc.vocab import (
 )
 
 QUAD = list(QUAD_COLUMNS)
-DECODED_COLUMNS = ["seq", "topic", "key", "ts", "pos", *QUAD]
 
 
 # --- Messages: decoding, routing, rejects -----------------------------------

@@ -24,9 +24,6 @@ _HEADER_MODIFIED = r"^[ \t]*+H[ \t]++modified[ \t]++\"([^\"]*)\"(?:\^\^<[^>]*+>)
 _CHANGE_PREFIX = r"^[ \t]*+([AD])[ \t]++"
 _BLANK = r"^[ \t]*+$"
 
-QUARANTINE_REASONS = ("aborted", "unterminated", "bad_header", "bad_line")
-
-
 def journal_lines(journals: DataFrame) -> DataFrame:
     """One row per line of every journal: ``journal_path, resource, pos`` (1-based) and ``line``.
 

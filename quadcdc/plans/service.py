@@ -44,9 +44,10 @@ def apply_changes(store: Store, batch: str, messages: DataFrame, tenants: Tenant
     """
     judged = msg.classify_messages(messages, tenants, route_columns=()).persist()
     try:
+        low = judged.agg(F.min("seq")).first()[0]
         rows = msg.change_rows_from_messages(judged, topics).dropDuplicates(["seq", *QUAD])
-        store.write_batch("changes", batch, first_time(store, "changes", batch, replay.from_messages(rows)))
-        store.write_batch("rejects", batch, first_time(store, "rejects", batch, msg.rejects_table(judged, "change")))
+        store.write_batch("changes", batch, first_time(store, "changes", batch, replay.from_messages(rows), low))
+        store.write_batch("rejects", batch, first_time(store, "rejects", batch, msg.rejects_table(judged, "change"), low))
         accepted = msg.accepted_rows(judged, topics)
         store.write_batch("dirty", batch, accepted)
     finally:
@@ -54,17 +55,15 @@ def apply_changes(store: Store, batch: str, messages: DataFrame, tenants: Tenant
     return store.read_table("dirty").where(F.col("batch") == batch).drop("batch")
 
 
-def first_time(store: Store, table: str, batch: str, rows: DataFrame) -> DataFrame:
+def first_time(store: Store, table: str, batch: str, rows: DataFrame, low: int | None) -> DataFrame:
     """Drop rows of messages that an earlier batch of ``table`` already recorded (redeliveries).
 
     Redelivered copies carry the sequence number of the original, so only
-    stored rows at or above the batch's smallest ``seq`` can match; the filter
-    lets the scan skip older files by their statistics.
+    stored rows at or above the batch's smallest ``seq`` (``low``) can match;
+    the filter lets the scan skip older files by their statistics.  A table
+    with no other batch yet needs no check.
     """
-    if not store._exists(store.path(table)):
-        return rows
-    low = rows.agg(F.min("seq")).first()[0]
-    if low is None:
+    if low is None or not any(b != batch for b in store.batches(table)):
         return rows
     earlier = store.read_table(table).where((F.col("batch") != batch) & (F.col("seq") >= low)).select("seq")
     return rows.join(earlier.distinct(), "seq", "left_anti")

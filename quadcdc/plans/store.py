@@ -71,6 +71,14 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
+    def batches(self, table: str) -> list[str]:
+        """Names of the batch folders written so far (a listing of the table's folder)."""
+        if not self._exists(self.path(table)):
+            return []
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .load(self.path(table)).select("batch").distinct().collect())
+        return [str(r["batch"]) for r in files]
+
     def _exists(self, path: str) -> bool:
         """Whether anything was written at ``path`` (a failed read of a missing path says no)."""
         try:

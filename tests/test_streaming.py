@@ -77,7 +77,10 @@ def test_event_time_windows_drop_rows_of_closed_windows(spark, tmp_path):
     def batch(i, rows):
         recs = [dict(seq=s, topic="containment-add", key=k, value=f"v{s}", ts=t0 + dt.timedelta(seconds=sec))
                 for s, k, sec in rows]
-        pq.write_table(pa.Table.from_pylist(recs, schema=MESSAGE_TYPE), src / f"part-{i}.parquet")
+        path = src / f"part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(recs, schema=MESSAGE_TYPE), path)
+        # The file source takes files in modification order; make that order explicit.
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
 
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(src))
