@@ -247,6 +247,15 @@ def net_changes_between(spark: SparkSession, data_dir: str, from_ts: str = "2026
     return replay.net_changes(cl.change_log(cl.open_inputs(spark, data_dir)), from_ts, to_ts)
 
 
+def resource_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resource and day: transactions, change rows, adds and deletes, from journals and messages.
+
+    Shows which containers are hot and which producers send bursts, to size
+    the coalescing window and to spot runaway clients.
+    """
+    return replay.resource_activity(cl.change_log(cl.open_inputs(spark, data_dir)))
+
+
 # --- Coalescing --------------------------------------------------------------
 
 def coalesce_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +376,8 @@ def export_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource's change rows as one RDF Patch journal, written one row per resource."""
-    docs = jr.export_patches(replay.ordered(cl.change_log(cl.open_inputs(spark, data_dir))))
+    changes = replay.distinct_changes(cl.change_log(cl.open_inputs(spark, data_dir)))
+    docs = jr.export_patches(replay.ordered(changes))
     return Store.create(spark, "patches").publish("documents", "patches", docs)
 
 

@@ -66,6 +66,15 @@ def transaction_key() -> Column:
     )
 
 
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """The change log without redelivered copies: one row per source row.
+
+    The fold does not need this (a copy never changes the last op), so only
+    jobs that count or render change rows pay for the shuffle.
+    """
+    return changes.dropDuplicates(["src", "resource", "seq", "journal_path", "pos", "op", *QUAD])
+
+
 def ordered(changes: DataFrame) -> DataFrame:
     return changes.withColumns({"ord": change_order(), "tx": transaction_key()})
 
@@ -217,3 +226,27 @@ def version_snapshots(changes: DataFrame, resources: DataFrame) -> DataFrame:
     )
     cols = ["partition", "resource", "version", *QUAD]
     return live.select(*cols).unionByName(modified.select(*cols))
+
+
+def resource_activity(changes: DataFrame) -> DataFrame:
+    """Per resource and UTC day: transactions, change rows, adds and deletes.
+
+    Transactions are counted exactly in two steps: rows are first grouped by
+    transaction (which spreads a hot resource over many tasks), then the
+    per-transaction counts are summed per resource and day, combined map-side.
+    """
+    day = F.to_date(F.to_utc_timestamp(F.col("tx_ts"), F.current_timezone()))
+    per_tx = distinct_changes(changes).groupBy("resource", day.alias("day"), transaction_key().alias("tx")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("op") == "A", F.lit(1))).alias("adds"),
+        F.count(F.when(F.col("op") == "D", F.lit(1))).alias("deletes"),
+    )
+    per_day = per_tx.groupBy("resource", "day").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("rows").alias("change_rows"),
+        F.sum("adds").alias("adds"),
+        F.sum("deletes").alias("deletes"),
+    )
+    return per_day.select(
+        partition_of(F.col("resource")).alias("partition"), "resource", "day", "transactions",
+        F.col("change_rows").cast("bigint"), F.col("adds").cast("bigint"), F.col("deletes").cast("bigint"))

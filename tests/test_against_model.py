@@ -244,4 +244,21 @@ def test_export_patches_round_trip(spark, case):
         str(v) for v in c["quad"]))
     assert got == want
     assert len(again.changes) == len(m.changes)
+    lines = sum(1 for d in docs for ln in d.body.split("\n") if ln[:2] in ("A ", "D "))
+    assert lines == len(m.changes)
     assert again.live().keys() == m.live().keys()
+
+
+def test_resource_activity(spark, case):
+    folder, m = case
+    days = {}
+    for c in m.changes:
+        k = (c["resource"], c["tx_ts"].date())
+        tx = (c["src"], c["tx_ts"], c["seq"] if c["seq"] is not None else c["tx_line"], c.get("journal_path"))
+        d = days.setdefault(k, [set(), 0, 0, 0])
+        d[0].add(tx)
+        d[1] += 1
+        d[2] += c["op"] == "A"
+        d[3] += c["op"] == "D"
+    want = {(partition_of(r), r, day, len(v[0]), v[1], v[2], v[3]) for (r, day), v in days.items()}
+    assert rows(jobs.resource_activity(spark, folder)) == want
