@@ -16,6 +16,9 @@ hundreds of thousands of characters is matched without deep backtracking.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +69,22 @@ _ECHAR_VALUES = {
 }
 
 
+_BUILT: dict = {}
+
+
+def built(key: tuple, build: Callable[[], Column]) -> Column:
+    """Build a column expression once per Spark context and reuse it.
+
+    The decoding expressions are large trees; assembling them from Python
+    costs hundreds of calls into the JVM per query, more than decoding a small
+    table.  They depend only on column names, so one copy serves every query.
+    """
+    k = (id(SparkContext._active_spark_context), key)
+    if k not in _BUILT:
+        _BUILT[k] = build()
+    return _BUILT[k]
+
+
 def unescape(text: Column) -> Column:
     """Resolve N-Quads string escapes (ECHAR and UCHAR) in one left-to-right pass.
 
@@ -191,18 +210,25 @@ def with_decoded_payload(df: DataFrame, payload: str, scope: Column, prefix: str
     """
     groups, keyed = f"_{prefix}_groups", f"_{prefix}_keyed"
     valid, statements, quads = f"{prefix}_valid", f"{prefix}_statements", f"{prefix}_quads"
-    lines = F.filter(F.split(F.col(payload), PAYLOAD_LINE_END), lambda ln: ~ln.rlike(BLANK_OR_COMMENT))
-    step1 = stage(df, **{groups: F.transform(lines, split_statement)})
-    ok = F.col(payload).isNotNull() & F.forall(F.col(groups), groups_ok)
+    key = (payload, prefix, str(scope))
+
+    def split_lines() -> Column:
+        lines = F.filter(F.split(F.col(payload), PAYLOAD_LINE_END), lambda ln: ~ln.rlike(BLANK_OR_COMMENT))
+        return F.transform(lines, split_statement)
+
+    ok = built(key + ("ok",), lambda: F.col(payload).isNotNull() & F.forall(F.col(groups), groups_ok))
+    sorted_quads = built(key + ("keyed",), lambda: F.when(ok, F.array_sort(F.transform(
+        F.col(groups),
+        lambda g, i: F.struct(quad_from_groups(g, scope).alias("q"), (i + 1).alias("pos")),
+    ))))
+    step1 = stage(df, **{groups: built(key + ("groups",), split_lines)})
     step2 = stage(step1, **{
         valid: ok,
         statements: F.size(F.col(groups)),
-        keyed: F.when(ok, F.array_sort(F.transform(
-            F.col(groups),
-            lambda g, i: F.struct(quad_from_groups(g, scope).alias("q"), (i + 1).alias("pos")),
-        ))),
+        keyed: sorted_quads,
     }).drop(groups)
-    return stage(step2, **{quads: first_occurrences(F.col(keyed))}).drop(keyed)
+    firsts = built(key + ("firsts",), lambda: first_occurrences(F.col(keyed)))
+    return stage(step2, **{quads: firsts}).drop(keyed)
 
 
 # --- Encoding ----------------------------------------------------------------

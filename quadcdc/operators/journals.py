@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadcdc.functions.keys import partition_of
-from quadcdc.functions.nquads import encode_quad, groups_ok, quad_from_groups, split_statement
+from quadcdc.functions.nquads import built, encode_quad, groups_ok, quad_from_groups, split_statement
 from quadcdc.functions.timefmt import instant_literal, parse_instant
 from quadcdc.vocab import QUAD_COLUMNS, XSD_DATETIMESTAMP
 
@@ -109,7 +109,7 @@ def change_rows_from_lines(lines: DataFrame) -> DataFrame:
     quads = kept.select(
         "journal_path", "resource", "pos", "seg", "tx_line", "op",
         parse_instant(F.col("header_text")).alias("tx_ts"),
-        quad_from_groups(F.col("groups"), F.col("journal_path")).alias("q"),
+        built(("journal", "quad"), lambda: quad_from_groups(F.col("groups"), F.col("journal_path"))).alias("q"),
     ).select("journal_path", "resource", "pos", "seg", "tx_line", "op", "tx_ts", *[F.col("q." + c).alias(c) for c in QUAD_COLUMNS])
     first = quads.groupBy("journal_path", "resource", "seg", "tx_line", "tx_ts", "op", *QUAD_COLUMNS).agg(
         F.min("pos").alias("pos"))
