@@ -262,3 +262,71 @@ def test_resource_activity(spark, case):
         d[3] += c["op"] == "D"
     want = {(partition_of(r), r, day, len(v[0]), v[1], v[2], v[3]) for (r, day), v in days.items()}
     assert rows(jobs.resource_activity(spark, folder)) == want
+
+
+def _accepted_change_messages(m):
+    return {seq: msg for seq, msg in m.messages.items() if msg["topic"] in TOPICS and m.reason(msg) is None}
+
+
+def test_filter_graph_and_flows(spark, case):
+    folder, m = case
+    graph = CONTAINMENT
+    want = {(seq, pos, *q) for seq, (ok, _, qs) in m.decoded.items() if ok for q, pos in qs.items() if q[6] == graph}
+    assert rows(jobs.filter_graph(spark, folder, graph), "seq", "pos", *QUADS) == want
+    default_graph = {(seq, *q) for seq, (ok, _, qs) in m.decoded.items() if ok for q in qs if q[6] is None}
+    assert rows(jobs.filter_graph(spark, folder, None), "seq", *QUADS) == default_graph
+    accepted = _accepted_change_messages(m)
+    for topic, job in [("membership-add", jobs.membership_add), ("containment-delete", jobs.containment_delete)]:
+        want = {(seq, msg["key"], msg["value"], msg["ts"]) for seq, msg in accepted.items() if msg["topic"] == topic}
+        assert rows(job(spark, folder)) == want
+
+
+def test_change_rows_and_append_summary(spark, case):
+    folder, m = case
+    want = {(partition_of(c["resource"]), c["resource"], c["tx_ts"], c["seq"], c["op"], *c["quad"])
+            for c in m.message_rows}
+    assert rows(jobs.ingest_change_topics(spark, folder)) == want
+    per_msg = Counter(c["seq"] for c in m.message_rows)
+    summary = {(seq, partition_of(msg["key"]), msg["key"], msg["ts"], TOPICS[msg["topic"]][0], TOPICS[msg["topic"]][1],
+                per_msg.get(seq, 0)) for seq, msg in _accepted_change_messages(m).items()}
+    assert rows(jobs.append_changes(spark, folder)) == summary
+
+
+def _tumbling(deliveries):
+    groups = {}
+    for seq, msg in deliveries:
+        start = msg["ts"].replace(microsecond=0)
+        g = groups.setdefault((msg["key"], start), [None, set()])
+        if g[0] is None or (msg["ts"], seq) < (g[0][1]["ts"], g[0][0]):
+            g[0] = (seq, msg)
+        g[1].add(seq)
+    return {(k, s, s + dt.timedelta(seconds=1), g[0][0], g[0][1]["value"], g[0][1]["ts"], len(g[1]))
+            for (k, s), g in groups.items()}
+
+
+def test_refresh_requests_and_notifications(spark, case):
+    folder, m = case
+    accepted = _accepted_change_messages(m)
+    deliveries = [(r["seq"], r) for r in m.rows if r["seq"] in accepted]
+    requests = _tumbling(deliveries)
+    assert rows(jobs.coalesce_refresh_requests(spark, folder)) == requests
+    known = m.resources()
+    reqs = [(r[3], r[0], r[4]) for r in requests]
+    reqs += [(seq, msg["key"], msg["value"]) for seq, msg in m.messages.items() if msg["topic"] == "cache-refresh"]
+    want = set()
+    for seq, key, value in reqs:
+        if m.routable(key) and key in known and decode(value, str(seq))[0]:
+            base = m.settings[partition_of(key)]["base_url"]
+            url = base + key[5:] if key.startswith("repo:") else key
+            want.add((key, url, "Update", seq))
+    got = jobs.refresh_and_notify(spark, folder).collect()
+    assert {(r.key, r.object_id, r.event_type, r.request_seq) for r in got} == want
+
+
+def test_summaries(spark, case):
+    folder, m = case
+    meta = m.metadata()
+    got = {r.resource: (r.interaction_model, list(r.types), r.inbox) for r in jobs.summarize_resources(spark, folder).collect()}
+    assert got == {res: (v["interaction_model"], v["types"], v["inbox"]) for res, v in meta.items()}
+    got = {r.resource: list(r.versions) for r in jobs.version_times(spark, folder).collect()}
+    assert got == {res: v["versions"] for res, v in meta.items()}
