@@ -75,10 +75,13 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         upto = F.sum("words").over(Window.partitionBy("s").orderBy("bucket"))
         ends = counts.withColumn("upto", upto).groupBy("s").agg(
             F.min(F.when(F.col("upto") > F.col("rest"), F.col("bucket"))).alias("over"),
-            F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))).alias("used"))
+            F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))).alias("used"),
+            F.min(F.when(F.col("upto") > F.col("rest"), F.col("upto"))).alias("next"))
+        last = F.col("rest") - F.coalesce("used", F.lit(0)) > F.col("next") - F.col("rest")  # nearer with it than without
+        beyond = F.coalesce(last.cast("int"), F.lit(0)) if level == len(LEVELS) - 1 else F.lit(0)
         state = state.join(ends, F.col("s").eqNullSafe(F.col("source")), "left").select(
             "source", "passes",
-            (F.col("prefix") * (1 << bits) + F.coalesce("over", F.lit(0))).alias("prefix"),
+            (F.col("prefix") * (1 << bits) + F.coalesce("over", F.lit(0)) + beyond).alias("prefix"),
             (F.col("rest") - F.coalesce("used", F.lit(0))).alias("rest"))
     return written(state.select("source", "passes", F.col("prefix").alias("threshold")), "mixing-thresholds")
 

@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadcdc.llm import bpe, mixing, token_files, warc
+from quadcdc.llm import bpe, html_text, language, mixing, token_files, warc
+from quadcdc.llm import personal_data as personal
 from quadcdc.llm.common import read_table
+from quadcdc.llm.labelled_pages import labelled_pages
 from quadcdc.session import run_folder
 
 
@@ -42,3 +44,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents."""
     return bpe.encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents."""
+    return personal.find(read_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from two thirds of the labelled ones."""
+    return language.identify(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages."""
+    model = html_text.train(labelled_pages())
+    return html_text.extract(read_table(spark, folder, "pages"), model)
