@@ -73,14 +73,14 @@ def encode_unsplit(tokenizer: Tokenizer, text: str, piece: int = 2048) -> list[i
     return [t[0] for t in parts[0][1]]
 
 
-def round_trip(text: Column, tokenizer_path: str) -> Column:
-    """A struct of the text's token count, digest of its ids and digest of the text decoded from them.
+def round_trip(text: Column, tokenizer_path: str, keep_ids: bool) -> Column:
+    """A struct of the text's token count, ids, their digest and the digest of the text decoded from them.
 
-    A null text counts as empty.  ``ids_sha256`` is over the ids as
-    little-endian unsigned 32-bit integers, ``decoded_sha256`` over UTF-8.
+    A null text counts as empty.  ``ids`` holds little-endian unsigned 32-bit
+    integers, ``ids_sha256`` is over them and ``decoded_sha256`` over UTF-8.
     """
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @F.pandas_udf("n_tokens long, ids binary, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer_path, encode_unsplit)
         for batch in batches:
@@ -89,18 +89,19 @@ def round_trip(text: Column, tokenizer_path: str) -> Column:
                 coded = encoder.encode(texts)
                 decoded = encoder.tokenizer.decode_batch(
                     [np.frombuffer(c, "<u4").tolist() for c in coded], skip_special_tokens=False)
-                rows += [(len(c) // 4, hashlib.sha256(c).hexdigest(), hashlib.sha256(d.encode()).hexdigest())
+                rows += [(len(c) // 4, c if keep_ids else None, hashlib.sha256(c).hexdigest(), hashlib.sha256(d.encode()).hexdigest())
                          for c, d in zip(coded, decoded, strict=True)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids", "ids_sha256", "decoded_sha256"])
 
     return digests(text)
 
 
-def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """One row per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+def encode_and_decode(documents: DataFrame, tokenizer_path: str, keep_ids: bool = False) -> DataFrame:
+    """One row per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``, and ``ids`` if asked for.
 
     Repeated rows give repeated results; a null id stays null.  Other columns
     of ``documents`` are not read.
     """
-    coded = documents.select("doc_id", round_trip(F.col("text"), tokenizer_path).alias("coded"))
-    return coded.select("doc_id", "coded.*")
+    coded = documents.select("doc_id", round_trip(F.col("text"), tokenizer_path, keep_ids).alias("coded"))
+    columns = ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
+    return coded.select("doc_id", *[f"coded.{c}" for c in columns])

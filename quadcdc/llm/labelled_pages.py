@@ -18,7 +18,7 @@ OTHER_NAMES = ("ad ads advert advertisement banner sponsored promo sidebar widge
 SYLLABLES = "ka lo mi ren tu sa vel dor in pe".split()
 
 
-def labelled_pages(n: int = 400, seed: int = 7) -> list[str]:
+def labelled_pages(n: int = 1500, seed: int = 7) -> list[str]:
     r = random.Random(seed)
 
     def words(a: int, b: int) -> str:

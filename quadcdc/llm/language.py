@@ -115,7 +115,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids:
     found = {lang: _cluster(vectors[names == lang], centroids) for lang in sorted(set(names))}
     centers = np.vstack(list(found.values())).astype(np.float32)
     typical = np.quantile(closeness(counts, (vectors @ centers.T).max(1)), 0.001)
-    return LanguageModel(idf, centers, tuple(lang for lang, c in found.items() for _ in c), float(typical) / 2)
+    return LanguageModel(idf, centers, tuple(lang for lang, c in found.items() for _ in c), float(typical) / 3)
 
 
 def predict(text: Column, model: LanguageModel) -> Column:

@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quadcdc.llm import bpe, html_text, language, mixing, token_files, warc
+from quadcdc.llm import bpe, cover_tree, html_text, language, mixing, neighbours, simhash, token_files, warc
 from quadcdc.llm import personal_data as personal
 from quadcdc.llm.common import read_table
 from quadcdc.llm.labelled_pages import labelled_pages
@@ -60,3 +61,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all pages."""
     model = html_text.train(labelled_pages())
     return html_text.extract(read_table(spark, folder, "pages"), model)
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicates among all documents."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicates among all embeddings."""
+    return cover_tree.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for every hundredth."""
+    return neighbours.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
