@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -73,6 +74,12 @@ def encode_unsplit(tokenizer: Tokenizer, text: str, piece: int = 2048) -> list[i
     return [t[0] for t in parts[0][1]]
 
 
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return WordEncoder(path, encode_unsplit)
+
+
 def round_trip(text: Column, tokenizer_path: str, keep_ids: bool) -> Column:
     """A struct of the text's token count, ids, their digest and the digest of the text decoded from them.
 
@@ -82,7 +89,7 @@ def round_trip(text: Column, tokenizer_path: str, keep_ids: bool) -> Column:
 
     @F.pandas_udf("n_tokens long, ids binary, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_path, encode_unsplit)
+        encoder = _encoder(tokenizer_path)
         for batch in batches:
             rows = []
             for texts in in_slices(["" if t is None else t for t in batch]):

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadcdc.llm.common import open_store
-from quadcdc.llm.words import WordEncoder, in_slices
+from quadcdc.llm.words import in_slices, word_encoder
 
 MAGIC = b"TOKIDS01"
 HEADER = "<8s32s"
@@ -52,7 +52,7 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str) -> bytes:
     sample = documents.select("text").where("text <> ''").limit(SAMPLE_DOCUMENTS)
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         for b in batches:
             for texts in in_slices(b.column(0).to_pylist()):
                 coded = [c[:SAMPLE_BYTES] for c in encoder.encode(texts)]
@@ -88,7 +88,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         compress = zstd.ZstdCompressor(level=3, write_content_size=True, **_dictionary(dictionary)).compress
         out, index, at, tokens = None, [], len(header), 0
         name = f"tokens-{uuid.uuid4().hex}"

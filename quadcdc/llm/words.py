@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 import string
 from array import array
-from collections import ChainMap
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -25,7 +24,7 @@ UNITS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 EDGES = re.compile(f"^$|^[{WHITE_SPACE}]|[{WHITE_SPACE}]$")
 
 #: Words that one task's memo keeps (the frequent ones come first), and the longest word that it keeps.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 800_000
 MEMO_CHARS = 64
 #: Punctuation that may end a word; the split patterns part it from letters. Words encoded as one text.
 TAILS = string.punctuation
@@ -75,7 +74,7 @@ class WordEncoder:
         found = {}
         groups = [words[i:i + GROUP] for i in range(0, len(words), GROUP)]
         texts = [" " + " ".join(g) if before else "\n".join(g) for g in groups]
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        for group, e in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
             ids, of = array("I", e.ids).tobytes(), np.array(e.word_ids, "f8")
             ends = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
             parts = [ids[4 * a:4 * b] for a, b in zip(ends, ends[1:], strict=False)]
@@ -89,30 +88,40 @@ class WordEncoder:
 
     def _new(self, missing: set[str]) -> dict[str, bytes | None]:
         """Ids of words after one space; None where white space at an edge needs its neighbours."""
-        lines, spaced, plain = {}, set(), set()
+        cores, lines, rest = {}, {}, []
         for w in missing:
-            cores = [(core := x.rstrip(TAILS), x[len(core):]) for x in w.split("\n")]
-            if all(core.isalpha() for core, _ in cores) and len(w) <= MEMO_CHARS:
-                lines[w] = cores
-                spaced.add(cores[0][0])
-                plain.update(core for core, _ in cores[1:])
-        for memo, cores, before in ((self.words, spaced, " "), (self.starts, plain, "")):
-            new = self._spell([c for c in cores if c not in memo], before)
-            if len(memo) < MEMO_WORDS:
-                memo.update(new)
-                new = memo
-            if before:
-                after_space = new if new is memo else ChainMap(new, memo)
+            core = w.rstrip(TAILS)
+            if core.isalpha():
+                cores[w] = core
+            elif "\n" in core:
+                lines[w] = [(x.rstrip(TAILS), x) for x in w.split("\n")]
+                if not all(core.isalpha() for core, _ in lines[w]):
+                    del lines[w]
+                    rest.append(w)
             else:
-                at_start = new if new is memo else ChainMap(new, memo)
-        found: dict[str, bytes | None] = {}
-        for w, ((core, tail), *more) in lines.items():
-            ids = after_space[core] + self._unit(tail) if tail else after_space[core]
-            for core, tail in more:
-                ids += self._unit("\n") + at_start[core] + (self._unit(tail) if tail else b"")
-            found[w] = ids
-        for w in missing.difference(lines):
+                rest.append(w)
+        spaced = {*cores.values(), *(parts[0][0] for parts in lines.values())}
+        started = {core for parts in lines.values() for core, _ in parts[1:]}
+        learned = []
+        for memo, needed, before in ((self.words, spaced, " "), (self.starts, started, "")):
+            new = self._spell([c for c in needed if c not in memo], before)
+            learned.append((memo, new, len(memo) >= MEMO_WORDS))
+            memo.update(new)
+        ids, tails = self.words, {"": b""}
+        for w, core in cores.items():
+            tail = w[len(core):]
+            if tail not in tails:
+                tails[tail] = self._unit(tail)
+            cores[w] = ids[core] + tails[tail]
+        for w, ((core, first), *more) in lines.items():
+            lines[w] = b"".join([ids[core], self._unit(first[len(core):]) if first != core else b"", *(
+                self._unit("\n") + self.starts[c] + (self._unit(x[len(c):]) if x != c else b"") for c, x in more)])
+        found: dict[str, bytes | None] = {**cores, **lines}
+        for w in rest:
             found[w] = None if EDGES.search(w) else b"".join(map(self._unit, UNITS.findall(" " + w)))
+        for memo, new, full in learned:
+            for w in new if full else [w for w in new if len(w) > MEMO_CHARS]:
+                del memo[w]
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -142,6 +151,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a file, one for all tasks that a Python worker runs in turn: later tasks find its memo filled."""
+    return WordEncoder(path)
+
+
 def in_slices(values: list, weight: int = 4_000_000) -> Iterable[list]:
     """Consecutive slices of texts with about ``weight`` characters each, to bound what is in memory at once."""
     part: list = []
