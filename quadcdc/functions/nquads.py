@@ -51,13 +51,14 @@ STATEMENT = (
     + "(?:" + _IRI + "|" + _BNODE + "|" + _LITERAL + ")" + _WS
     + "(?:" + _IRI + "|" + _BNODE + ")?" + _WS + r"\." + _WS + "(?:#.*+)?"
 )
-STATEMENT_LINE = "^" + STATEMENT + "$"
+# (?d): only LF ends a line, not the other line separators of Unicode.
+STATEMENT_LINE = "(?d)^" + STATEMENT + "$"
 GROUPS = 10
 # Matched groups are joined with LF, which can never occur inside a line.
 _SPLIT_TEMPLATE = "\n".join(f"${i}" for i in range(1, GROUPS + 1))
 
 # A line that holds nothing but white space or a comment.
-BLANK_OR_COMMENT = r"^[ \t]*+(?:#.*+)?$"
+BLANK_OR_COMMENT = r"(?d)^[ \t]*+(?:#.*+)?$"
 # Line ends of a payload: LF or CRLF, and a lone CR, which N-Quads also allows.
 PAYLOAD_LINE_END = r"\r\n|\n|\r"
 
@@ -69,9 +70,6 @@ _ECHAR_VALUES = {
 }
 
 
-_BUILT: dict = {}
-
-
 def built(key: tuple, build: Callable[[], Column]) -> Column:
     """Build a column expression once per Spark context and reuse it.
 
@@ -79,10 +77,10 @@ def built(key: tuple, build: Callable[[], Column]) -> Column:
     costs hundreds of calls into the JVM per query, more than decoding a small
     table.  They depend only on column names, so one copy serves every query.
     """
-    k = (id(SparkContext._active_spark_context), key)
-    if k not in _BUILT:
-        _BUILT[k] = build()
-    return _BUILT[k]
+    known = SparkContext._active_spark_context.__dict__.setdefault("_quadcdc_columns", {})  # ends with the context
+    if key not in known:
+        known[key] = build()
+    return known[key]
 
 
 def unescape(text: Column) -> Column:

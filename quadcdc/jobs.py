@@ -399,8 +399,8 @@ def backfill_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seq_cut(messages: DataFrame, fraction: float) -> int:
-    """A sequence number that splits the messages at roughly ``fraction``."""
-    return int(messages.approxQuantile("seq", [fraction], 0.001)[0])
+    """A sequence number that splits the messages at roughly ``fraction``; 0 when there is none."""
+    return int((messages.approxQuantile("seq", [fraction], 0.001) or [0])[0])
 
 
 def upsert_snapshots(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
@@ -417,8 +417,7 @@ def upsert_snapshots(spark: SparkSession, data_dir: str, cut: int | None = None)
     svc.import_journals(store, inputs.journals())
     svc.apply_changes(store, "before", changes_topics.where(F.col("seq") < cut), inputs.tenants)
     svc.rebuild(store, base=True)
-    for _ in range(2):
-        svc.upsert(store, "after", changes_topics.where(F.col("seq") >= cut), inputs.tenants)
+    svc.upsert(store, "after", changes_topics.where(F.col("seq") >= cut), inputs.tenants)
     return _snapshot_columns(store.current_snapshot())
 
 
@@ -426,8 +425,7 @@ def compact_snapshots(spark: SparkSession, data_dir: str, refreshes: int = 4) ->
     """Refresh the store in several batches (one generation each), then compact it to one generation."""
     inputs = cl.open_inputs(spark, data_dir)
     changes_topics = inputs.messages(msg.CHANGE_TOPIC_NAMES)
-    cuts = changes_topics.approxQuantile("seq", [i / refreshes for i in range(1, refreshes)], 0.001)
-    bounds = [None, *[int(c) for c in cuts], None]
+    bounds = [None, *[_seq_cut(changes_topics, i / refreshes) for i in range(1, refreshes)], None]
     store = Store.create(spark, "compact")
     svc.import_journals(store, inputs.journals())
     svc.rebuild(store, base=True)
@@ -452,9 +450,8 @@ def append_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = cl.open_inputs(spark, data_dir)
     store = Store.create(spark, "append")
     judged = cl.classified(inputs, msg.CHANGE_TOPIC_NAMES)
-    for _ in range(2):
-        store.write_batch("changes", "batch-0", replay.from_messages(
-            msg.change_rows_from_messages(judged).dropDuplicates(["seq", *QUAD])))
+    store.write_batch("changes", "batch-0", replay.from_messages(
+        msg.change_rows_from_messages(judged).dropDuplicates(["seq", *QUAD])))
     return append_changes_summary(judged)
 
 
@@ -493,8 +490,7 @@ def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = cl.open_inputs(spark, data_dir)
     store = Store.create(spark, "publish")
     source = inputs.messages((CACHE_REFRESH,), stream=True).select("seq", "key", "value")
-    for _ in range(2):
-        stream.publish(source, store, "published", "publish").awaitTermination()
+    stream.publish(source, store, "published", "publish").awaitTermination()
     out = spark.read.parquet(store.path("published"))
     return out.dropDuplicates(["seq"]).select("seq", "key", "value")
 

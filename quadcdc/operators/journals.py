@@ -19,10 +19,11 @@ from quadcdc.functions.timefmt import instant_literal, parse_instant
 from quadcdc.vocab import QUAD_COLUMNS, XSD_DATETIMESTAMP
 
 JOURNAL_LINE_END = r"\r?\n"
-_MARKER = r"^[ \t]*+(TX|TC|TA)[ \t]*+\.?[ \t]*+$"
-_HEADER_MODIFIED = r"^[ \t]*+H[ \t]++modified[ \t]++\"([^\"]*)\"(?:\^\^<[^>]*+>)?[ \t]*+\.[ \t]*+$"
-_CHANGE_PREFIX = r"^[ \t]*+([AD])[ \t]++"
-_BLANK = r"^[ \t]*+$"
+# (?d): only LF ends a line, not the other line separators of Unicode.
+_MARKER = r"(?d)^[ \t]*+(TX|TC|TA)[ \t]*+\.?[ \t]*+$"
+_HEADER_MODIFIED = r"(?d)^[ \t]*+H[ \t]++modified[ \t]++\"([^\"]*)\"(?:\^\^<[^>]*+>)?[ \t]*+\.[ \t]*+$"
+_CHANGE_PREFIX = r"(?d)^[ \t]*+([AD])[ \t]++"
+_BLANK = r"(?d)^[ \t]*+$"
 
 def journal_lines(journals: DataFrame) -> DataFrame:
     """One row per line of every journal: ``journal_path, resource, pos`` (1-based) and ``line``.
@@ -55,28 +56,27 @@ def classify_lines(journals: DataFrame) -> DataFrame:
     by_line = Window.partitionBy("journal_path").orderBy("pos")
     running = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = by_line.rowsBetween(Window.unboundedPreceding, -1)
-    is_tx = (F.col("marker") == "TX").cast("int")
-    is_end = F.col("marker").isin("TC", "TA").cast("int")
-    lines = lines.withColumns({
-        "_tx_no": F.sum(is_tx).over(running),
-        "_ends_before": F.coalesce(F.sum(is_end).over(before), F.lit(0)),
-    })
-    inside = F.col("_tx_no") > F.col("_ends_before")
+    # Whatever a marker finds, a transaction is open after TX and closed after TC or TA.
+    is_tx, is_end = F.col("marker") == "TX", F.col("marker").isin("TC", "TA")
+    lines = lines.withColumn("_open", F.coalesce(
+        F.last(F.when(is_tx | is_end, is_tx), ignorenulls=True).over(before), F.lit(False)))
+    lines = lines.withColumn("_tx_no", F.sum((is_tx & ~F.col("_open")).cast("int")).over(running))
+    inside = F.col("_open") | is_tx
     # Lines between two transactions (headers) belong to the next transaction.
     lines = lines.withColumns({
         "inside": inside,
         "seg": F.when(inside, F.col("_tx_no")).otherwise(F.col("_tx_no") + 1),
-    }).drop("_tx_no", "_ends_before")
+    }).drop("_tx_no")
     seg = Window.partitionBy("journal_path", "seg").orderBy("pos").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    content = F.col("inside") & (F.col("marker") == "") & ~F.col("blank")
+    content = F.col("_open") & ~is_end & ~F.col("blank")  # a TX in an open transaction is no valid change
     bad_line = content & (F.col("op").isNull() | ~groups_ok(F.col("groups")))
     return lines.withColumns({
-        "tx_line": F.max(F.when(F.col("marker") == "TX", F.col("pos"))).over(seg),
-        "ended": F.max(F.when(F.col("marker") == "TC", F.lit(1)).when(F.col("marker") == "TA", F.lit(2))).over(seg),
+        "tx_line": F.max(F.when(is_tx & ~F.col("_open"), F.col("pos"))).over(seg),
+        "ended": F.max(F.when(F.col("_open") & is_end, F.when(F.col("marker") == "TC", 1).otherwise(2))).over(seg),
         "header_text": F.last(F.when(~F.col("inside"), F.col("header")), ignorenulls=True).over(seg),
         "any_bad_line": F.max(bad_line.cast("int")).over(seg),
-    })
+    }).drop("_open")
 
 
 def _transaction_reason():

@@ -138,7 +138,8 @@ def split_rejects(classified: DataFrame) -> DataFrame:
 def rejects_table(classified: DataFrame, stage: str) -> DataFrame:
     """Rejected messages with their stage and reason, one row per message."""
     return distinct_messages(classified.where(~F.col("accepted"))).select(
-        "topic", "key", "value", "ts", "seq", F.lit(stage).alias("stage"), "reason")
+        "topic", "key", "value", "ts", "seq",
+        F.when(F.col("topic") == CACHE_REFRESH, F.lit("refresh")).otherwise(F.lit(stage)).alias("stage"), "reason")
 
 
 def accepted_rows(classified: DataFrame, topics=CHANGE_TOPICS) -> DataFrame:

@@ -41,8 +41,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a batch scan over all cores when it yields fewer splits than the cluster has.
 
     Decoding is CPU-bound; a small input stored as one Parquet row group would
-    otherwise be decoded by a single task.  Large inputs already have many
-    splits and are left as they are, so no shuffle is added at scale.
+    otherwise be decoded by a single task.  An input with at least as many
+    splits as the cluster has cores is left as it is; a smaller one is shuffled.
     """
     try:
         parallelism = df.sparkSession.sparkContext.defaultParallelism

@@ -67,7 +67,7 @@ MESSAGE_TYPE = pa.schema([
 JOURNAL_TYPE = pa.schema([("journal_path", pa.string()), ("resource", pa.string()), ("body", pa.string())])
 SETTINGS_TYPE = pa.schema([("partition", pa.string()), ("data_path", pa.string()), ("base_url", pa.string())])
 
-DEFAULT_SETTINGS = [("repository", "/data/repository", "http://localhost/")]
+DEFAULT_SETTINGS = [("herbarium", "/data/herbarium", "https://plants.example/")]
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 

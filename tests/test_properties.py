@@ -12,7 +12,7 @@ from quadcdc.operators import notify as nt
 from quadcdc.plans import changelog as cl
 from tests.conftest import at
 
-R = "repo:repository/r"
+R = "repo:herbarium/r"
 LDP = "http://www.w3.org/ns/ldp#"
 
 change = st.tuples(
