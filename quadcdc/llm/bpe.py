@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 
 from quadcdc.llm.words import WordEncoder, in_slices
 
+#: Words that one worker remembers.
+MEMO_WORDS = 200_000
 #: Tokens that must agree on each side of a cut.
 AGREE = 3
 
@@ -76,8 +78,8 @@ def encode_unsplit(tokenizer: Tokenizer, text: str, piece: int = 2048) -> list[i
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks that a Python worker runs in turn."""
-    return WordEncoder(path, encode_unsplit)
+    """One encoder for all tasks that a Python worker runs in turn; its memo stays when other work follows."""
+    return WordEncoder(path, encode_unsplit, memo_words=MEMO_WORDS)
 
 
 def round_trip(text: Column, tokenizer_path: str, keep_ids: bool) -> Column:

@@ -48,8 +48,9 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, long_text: Callable[[Tokenizer, str], list[int]] | None = None,
-                 long_chars: int = 4096):
+                 long_chars: int = 4096, memo_words: int = MEMO_WORDS):
         self.tokenizer = load_tokenizer(path)
+        self.memo_words = memo_words
         self.long_text, self.long_chars = long_text, long_chars
         self.memo: dict[str, bytes] = {}  # by unit, with the white space before it
         self.words: dict[str, bytes] = {}  # by word, for words after one space
@@ -65,7 +66,7 @@ class WordEncoder:
         ids = self.memo.get(unit)
         if ids is None:
             ids = self._one(unit)
-            if len(unit) <= MEMO_CHARS and len(self.memo) < MEMO_WORDS // 4:
+            if len(unit) <= MEMO_CHARS and len(self.memo) < self.memo_words // 4:
                 self.memo[unit] = ids
         return ids
 
@@ -105,7 +106,7 @@ class WordEncoder:
         learned = []
         for memo, needed, before in ((self.words, spaced, " "), (self.starts, started, "")):
             new = self._spell([c for c in needed if c not in memo], before)
-            learned.append((memo, new, len(memo) >= MEMO_WORDS))
+            learned.append((memo, new, len(memo) >= self.memo_words))
             memo.update(new)
         ids, tails = self.words, {"": b""}
         for w, core in cores.items():
@@ -146,7 +147,7 @@ class WordEncoder:
                     ids[k] = i
                 ids[0] = b"".join(map(self._unit, UNITS.findall(ws[0])))
             out.append(b"".join(ids))
-        if len(self.words) < MEMO_WORDS:
+        if len(self.words) < self.memo_words:
             self.words.update((w, i) for w, i in new.items() if i is not None and "\n" not in w and len(w) <= MEMO_CHARS)
         return out
 
