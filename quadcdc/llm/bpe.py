@@ -94,7 +94,7 @@ def round_trip(text: Column, tokenizer_path: str, keep_ids: bool) -> Column:
         encoder = _encoder(tokenizer_path)
         for batch in batches:
             rows = []
-            for texts in in_slices(["" if t is None else t for t in batch]):
+            for texts in in_slices(["" if t is None else t for t in batch], 1_000_000):
                 coded = encoder.encode(texts)
                 decoded = encoder.tokenizer.decode_batch(
                     [np.frombuffer(c, "<u4").tolist() for c in coded], skip_special_tokens=False)
