@@ -16,8 +16,13 @@ from quadcdc.llm.common import read_table, written
 from quadcdc.llm.queries import tokenizer_file
 
 
+#: Documents that Spark hands to Python at once: whole texts are large, and each worker holds a few such batches.
+DOCUMENTS_PER_BATCH = 1000
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are far from every language of the labelled ones, or hold no letter."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)  # for the later stages too
     model = language.fit(docs)
     return docs.where(~language.predict(F.col("text"), model)["rejected"])
 
