@@ -15,12 +15,15 @@ from quadcdc.functions.keys import partition_of as partition_of_key
 from quadcdc.functions.keys import public_url
 from quadcdc.operators import coalesce as co
 from quadcdc.operators import export as ex
+from quadcdc.operators import history
 from quadcdc.operators import journals as jr
 from quadcdc.operators import messages as msg
 from quadcdc.operators import notify as nt
+from quadcdc.operators import rebuilds
 from quadcdc.operators import replay
 from quadcdc.operators import routing as rt
 from quadcdc.plans import changelog as cl
+from quadcdc.plans import hierarchy
 from quadcdc.plans import service as svc
 from quadcdc.plans.store import Store
 from quadcdc.session import materialize
@@ -256,6 +259,38 @@ def resource_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.resource_activity(cl.change_log(cl.open_inputs(spark, data_dir)))
 
 
+def quad_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temporal table: the periods in which each quad of each resource was live, written and read back."""
+    periods = history.quad_history(cl.change_log(cl.open_inputs(spark, data_dir)))
+    return Store.create(spark, "history").publish("periods", "all", periods)
+
+
+def prune_history(spark: SparkSession, data_dir: str, horizon: str = "2026-05-07T00:00:00Z") -> DataFrame:
+    """The change table without the changes that were obsolete by ``horizon``, written and read back.
+
+    Every state since then can still be rebuilt from it.
+    """
+    changes = materialize(replay.distinct_changes(cl.change_log(cl.open_inputs(spark, data_dir))))
+    kept = history.prune(changes, horizon).select("partition", "resource", "tx_ts", "seq", "pos", "op", *QUAD)
+    return Store.create(spark, "pruned").publish("changes", "all", kept)
+
+
+# --- Links between resources ---------------------------------------------------
+
+def orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live membership and containment quads that point to a resource for which nothing is recorded."""
+    inputs = cl.open_inputs(spark, data_dir)
+    quads = cl.replayed(cl.change_log(inputs)).shared_quads()
+    return hierarchy.orphan_members(replay.live_quads(quads), cl.known_resources(quads), inputs.tenants)
+
+
+def container_subtree(spark: SparkSession, data_dir: str, root: str = "repo:library/collections") -> DataFrame:
+    """Everything beneath a container: what a recursive delete, move or export of it would reach."""
+    quads = cl.replayed(cl.change_log(cl.open_inputs(spark, data_dir))).shared_quads()
+    return hierarchy.container_subtree(
+        replay.live_quads(quads), cl.known_resources(quads), root, Store.create(spark, "subtree"))
+
+
 # --- Coalescing --------------------------------------------------------------
 
 def coalesce_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,8 +391,36 @@ def refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot_columns(svc.refresh(store, "requests-0", requests, inputs.tenants))
 
 
+def catch_up_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resources whose snapshot lacks recorded changes, after outages and failed rebuilds.
+
+    One refresh request for each of them is written to the ``requests`` table.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "catch-up")
+    transactions = append_changes_summary(cl.classified(inputs, msg.CHANGE_TOPIC_NAMES))
+    pending = store.publish("pending", "all", rebuilds.pending_refreshes(
+        transactions, tables.read_rebuild_log(spark, data_dir)))
+    store.write_batch("requests", "all", pending.select(
+        F.lit(CACHE_REFRESH).alias("topic"), F.col("resource").alias("key"), F.lit(None).cast("string").alias("value")))
+    return pending
+
+
+def refresh_latency(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
+    """Per refresh request, the time from its earliest change message to the rebuilt snapshot."""
+    accepted = accepted_change_rows(cl.open_inputs(spark, data_dir)).select("seq", "key", "ts")
+    return rebuilds.refresh_latency(accepted, tables.read_rebuild_log(spark, data_dir), window_seconds)
+
+
 # --- Exports -----------------------------------------------------------------
 
+def public_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current data for outside users: every snapshot under public URLs, written and read back."""
+    inputs = cl.open_inputs(spark, data_dir)
+    dump = ex.public_dump(backfilled(inputs).snapshot(), inputs.tenants)
+    return Store.create(spark, "dump").publish("quads", "all", dump)
+
+
 def backfilled(inputs: cl.Inputs) -> cl.Replayed:
     return cl.replayed(cl.change_log(inputs))
 

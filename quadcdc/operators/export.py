@@ -1,4 +1,4 @@
-"""Documents for readers of the store: N-Quads snapshots and JSON-LD metadata.
+"""Data for readers of the store: N-Quads snapshots, JSON-LD metadata and the public dump.
 
 Each resource's document is assembled from its rows by one aggregation per
 resource; the rows are rendered first, in parallel, so the per-resource step
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadcdc.functions.keys import partition_of, public_url
 from quadcdc.functions.nquads import encode_quad
 from quadcdc.functions.timefmt import instant_literal
-from quadcdc.vocab import METADATA_CONTEXT, QUAD_COLUMNS
+from quadcdc.operators.routing import Tenants, with_route
+from quadcdc.vocab import INTERNAL_PREFIX, METADATA_CONTEXT, QUAD_COLUMNS
 
 
 def export_nquads(snapshot: DataFrame) -> DataFrame:
@@ -38,3 +40,22 @@ def export_metadata(metadata: DataFrame, context: str = METADATA_CONTEXT) -> Dat
         instant_literal(F.col("modified")).alias("modified"),
     ))
     return metadata.select("resource", "partition", doc.alias("json"))
+
+
+def public_dump(snapshot: DataFrame, tenants: Tenants) -> DataFrame:
+    """Snapshot rows of routable resources, with the IRIs of this repository replaced by public URLs.
+
+    Each IRI goes under the base URL of its own partition.  IRIs of unknown
+    partitions, other IRIs, blank nodes and literals stay as they are.
+    """
+    routed = with_route(snapshot, tenants, key="resource", columns=("base_url",)).where("routable")
+    out = routed.withColumn("url", public_url(F.col("resource"), F.col("base_url")))
+    for name in ("subject", "predicate", "object", "graph"):
+        internal = F.col(name).startswith(INTERNAL_PREFIX)
+        if name == "object":
+            internal &= F.col("object_kind") == "iri"
+        bases = tenants.lookup(F.col("base_url").alias("_base"))
+        out = out.join(bases, F.when(internal, partition_of(F.col(name))) == F.col("_tenant"), "left")
+        out = out.withColumn(name, F.when(F.col("_tenant").isNotNull(), public_url(F.col(name), F.col("_base")))
+                             .otherwise(F.col(name))).drop("_tenant", "_base")
+    return out.select("partition", "resource", "url", *QUAD_COLUMNS).distinct()

@@ -17,6 +17,7 @@ MESSAGE_SCHEMA = "seq bigint, topic string, key string, value string, ts timesta
 MESSAGE_COLUMNS = ("topic", "key", "value", "ts", "seq")
 JOURNAL_SCHEMA = "journal_path string, resource string, body string"
 SETTINGS_SCHEMA = "partition string, data_path string, base_url string"
+REBUILD_SCHEMA = "rebuild_id bigint, resource string, last_seq bigint, started_at timestamp, committed_at timestamp"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -94,3 +95,8 @@ def read_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``partition_settings`` table: one configured tenant per row."""
     return spark.read.schema(SETTINGS_SCHEMA).parquet(table_path(data_dir, "partition_settings"))
+
+
+def read_rebuild_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``rebuild_log`` table: one entry per snapshot rebuild; a failed one has no ``committed_at``."""
+    return spark.read.schema(REBUILD_SCHEMA).parquet(table_path(data_dir, "rebuild_log"))
