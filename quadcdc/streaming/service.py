@@ -5,9 +5,9 @@ change topics and refresh topic are linked in a message broker:
 
 * **ingest** reads the four change topics and, per micro-batch, appends
   change rows, rejects and the dirty stream (:func:`plans.service.apply_changes`);
-* **refresh** reads the dirty stream and the refresh topic; per micro-batch
-  (one pane, fired by the processing-time trigger) it keeps one request per
-  key, rebuilds those resources and then publishes notifications.
+* **refresh** reads the dirty stream and the refresh topic; per micro-batch it
+  keeps one request per key and window, rebuilds those resources and then
+  publishes notifications.
 
 Every micro-batch writes folders named after its batch id under the store,
 and progress is kept in checkpoints under the same store, so a restarted
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadcdc.operators import coalesce as co
 from quadcdc.operators import messages as msg
 from quadcdc.operators import replay
 from quadcdc.plans import changelog as cl
@@ -59,9 +58,10 @@ def start_refresh(inputs: cl.Inputs, store: Store, name: str = "refresh", window
                   processing_seconds: int | None = None, include_refresh_topic: bool = True) -> StreamingQuery:
     """Start the refresh query: dirty stream (+ refresh topic) → rebuilt resources → notifications.
 
-    Each micro-batch is one pane: its dirty rows are coalesced to one request
-    per key (the earliest message), while direct refresh requests skip
-    coalescing, as anything sent to the refresh topic does.
+    The dirty rows of each micro-batch are coalesced to one request per key
+    and window (the earliest message), or not at all when ``window_seconds``
+    is zero or less.  Direct refresh requests skip coalescing, as anything
+    sent to the refresh topic does.
     """
     dirty = dirty_stream(store).select("seq", "key", "value", "ts", F.lit(True).alias("coalesce"))
     source = dirty
@@ -73,9 +73,7 @@ def start_refresh(inputs: cl.Inputs, store: Store, name: str = "refresh", window
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            coalesced = co.coalesce_per_key(batch.where("coalesce")).select("seq", "key", "value", "ts")
-            if window_seconds <= 0:
-                coalesced = batch.where("coalesce").select("seq", "key", "value", "ts")
+            coalesced = svc.coalesced_requests(batch.where("coalesce"), window_seconds)
             direct_rows = msg.distinct_messages(batch.where(~F.col("coalesce"))).select("seq", "key", "value", "ts")
             requests = coalesced.unionByName(direct_rows)
             svc.refresh_and_notify(store, f"{name}-{batch_id:08d}", requests, inputs.tenants)
@@ -88,32 +86,28 @@ def start_refresh(inputs: cl.Inputs, store: Store, name: str = "refresh", window
 
 def start_refresh_event_time(inputs: cl.Inputs, store: Store, name: str = "refresh-windows",
                              window_seconds: int = 1, lateness_seconds: int = 0,
-                             processing_seconds: int | None = None) -> list[StreamingQuery]:
+                             processing_seconds: int | None = None) -> StreamingQuery:
     """Refresh with event-time coalescing: one request per key and closed window.
 
     Windows close when the watermark (latest event time minus the allowed
     lateness) passes their end; dirty rows for a closed window are dropped
     from coalescing, though their change rows are already in the journal.
-    Direct refresh requests run as a second query and skip coalescing.
-    Returns both queries.
+    Direct refresh requests skip coalescing.  Both go through one query, the
+    only writer of the store's generations.
     """
+    columns = ["seq", "key", "value", "ts"]
     windows = coalesce_windows(dirty_stream(store), window_seconds, lateness_seconds)
+    direct = inputs.messages((CACHE_REFRESH,), stream=True)
+    source = windows.select(*columns, F.lit(True).alias("coalesced")).unionByName(
+        direct.select(*columns, F.lit(False).alias("coalesced")))
 
-    def each_window(batch: DataFrame, batch_id: int) -> None:
-        svc.refresh_and_notify(store, f"{name}-{batch_id:08d}", batch.select("seq", "key", "value", "ts"),
-                               inputs.tenants)
-
-    def each_direct(batch: DataFrame, batch_id: int) -> None:
-        requests = msg.distinct_messages(batch).select("seq", "key", "value", "ts")
-        svc.refresh_and_notify(store, f"{name}-direct-{batch_id:08d}", requests, inputs.tenants)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        requests = batch.dropDuplicates(["coalesced", "seq"]).select(*columns)
+        svc.refresh_and_notify(store, f"{name}-{batch_id:08d}", requests, inputs.tenants)
 
-    first = _trigger(windows.writeStream.outputMode("append").foreachBatch(each_window)
-                     .option("checkpointLocation", store.path(f"_checkpoints/{name}")), processing_seconds).start()
-    direct = inputs.messages((CACHE_REFRESH,), stream=True)
-    second = _trigger(direct.writeStream.foreachBatch(each_direct)
-                      .option("checkpointLocation", store.path(f"_checkpoints/{name}-direct")),
-                      processing_seconds).start()
-    return [first, second]
+    writer = source.writeStream.outputMode("append").foreachBatch(each).option(
+        "checkpointLocation", store.path(f"_checkpoints/{name}"))
+    return _trigger(writer, processing_seconds).start()
 
 
 def run_service(inputs: cl.Inputs, store: Store, window_seconds: int = 1, max_files_per_trigger: int | None = None,

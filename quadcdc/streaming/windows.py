@@ -8,10 +8,10 @@ passes its end, and a row for a window that has already closed is dropped
 and counted in the query's progress (``numRowsDroppedByWatermark``).  With
 zero lateness this is the service's "allowed lateness 0" setting.
 
-State per open window is one partial aggregate per key; it is evicted when
-the window is emitted, so state stays bounded by the keys active within the
-lateness horizon.  Redelivered copies (same ``seq``) are removed first, within
-the same watermark, so counts are of messages, not deliveries.
+State per open window is one row per key and message, then one partial
+aggregate per key; both are evicted when the window is emitted, so state stays
+bounded by the messages within the lateness horizon.  Redelivered copies (same
+``seq``) share a row, so counts are of messages, not deliveries.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ def coalesce_windows(stream: DataFrame, window_seconds: int = 1, lateness_second
     if window_seconds <= 0:
         raise ValueError("window_seconds must be positive")
     watermarked = stream.where(F.col("key").isNotNull()).withWatermark("ts", f"{int(lateness_seconds)} seconds")
-    unique = watermarked.dropDuplicatesWithinWatermark(["seq"])
-    grouped = unique.groupBy(F.window("ts", f"{int(window_seconds)} seconds").alias("w"), "key").agg(
+    # Copies go inside their window: removing them before it would drop every row behind the watermark.
+    unique = watermarked.groupBy(F.window("ts", f"{int(window_seconds)} seconds").alias("w"), "key", "seq").agg(
+        F.first("value").alias("value"), F.min("ts").alias("ts"))
+    grouped = unique.groupBy("w", "key").agg(
         F.min_by(F.struct("seq", "value", "ts"), F.struct("ts", "seq")).alias("first"),
         F.count(F.lit(1)).alias("messages"),
     )

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from quadcdc import jobs
 from quadcdc.plans import changelog as cl
 from quadcdc.plans.store import Store
+from quadcdc.sources.tables import MESSAGE_SCHEMA
 from quadcdc.streaming import service as stream
-from tests.conftest import rows
+from quadcdc.streaming.windows import start_coalescing
+from tests.conftest import MESSAGE_TYPE, at, rows
+from tests.model import CONTAINMENT
 
 
 def split_messages(src_dir: str, dst, parts: int) -> str:
@@ -61,15 +67,50 @@ def test_read_and_write_messages_keep_every_row(spark, small_dir):
     assert len(published) == len({r[0] for r in refresh})
 
 
-def test_event_time_windows_drop_rows_of_closed_windows(spark, tmp_path):
-    import datetime as dt
+def changes_every_ten_seconds(key: str, n: int) -> list[tuple]:
+    """Made-up messages for one key, each adding a child."""
+    return [(i, "containment-add", key, f"<{key}> <http://www.w3.org/ns/ldp#contains> <{key}/{i}> <{CONTAINMENT}> .\n",
+             at(10 * i)) for i in range(n)]
+
+
+@pytest.mark.parametrize("seconds,notifications", [(1, 6), (3600, 1), (0, 6)])
+def test_service_notifies_once_per_key_and_window(spark, tables, seconds, notifications):
+    inputs = cl.open_inputs(spark, tables(changes_every_ten_seconds("repo:herbarium/ferns", 6)))
+    store = stream.run_service(inputs, Store.create(spark, "windows"), seconds)
+    assert store.read_table("notifications").count() == notifications
+    assert store.current_snapshot().count() == 7
 
-    import pyarrow as pa
 
-    from quadcdc.sources.tables import MESSAGE_SCHEMA
-    from quadcdc.streaming.windows import start_coalescing
-    from tests.conftest import MESSAGE_TYPE
+def test_event_time_refresh_keeps_direct_requests_and_one_generation_per_batch(spark, tables):
+    key = "repo:herbarium/ferns"
+    messages = changes_every_ten_seconds(key, 6) + [(90, "cache-refresh", key, "", at(0))]
+    inputs = cl.open_inputs(spark, tables(messages))
+    store = Store.create(spark, "event-time")
+    stream.start_ingest(inputs, store).awaitTermination()
+    stream.start_refresh_event_time(inputs, store, window_seconds=1).awaitTermination()
+    sent = store.read_table("notifications")
+    assert sent.count() == 6  # the last window stays open; the direct request comes beside the five closed ones
+    generations = [g for g, _ in store.committed()]
+    assert generations == list(range(len(generations)))
+    assert store.current_snapshot().count() == 7
 
+
+def test_event_time_windows_keep_late_rows_of_open_windows(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    # Made-up arrivals: 20 s comes after 50 s, while the window [0, 60) is open, and once more as a copy.
+    for i, (seq, second) in enumerate([(1, 50), (2, 20), (2, 20), (3, 130), (4, 300)]):
+        path = src / f"part-{i}.parquet"
+        row = dict(seq=seq, topic="containment-add", key="a", value="", ts=at(second))
+        pq.write_table(pa.Table.from_pylist([row], schema=MESSAGE_TYPE), path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    source = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(src))
+    out = str(tmp_path / "out")
+    start_coalescing(source, out, str(tmp_path / "ckpt"), window_seconds=60).awaitTermination()
+    assert rows(spark.read.parquet(out), "seq", "messages") == {(2, 2), (3, 1)}
+
+
+def test_event_time_windows_drop_rows_of_closed_windows(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
