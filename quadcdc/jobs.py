@@ -30,8 +30,8 @@ from quadcdc.session import materialize
 from quadcdc.sources import tables
 from quadcdc.streaming import service as stream
 from quadcdc.vocab import (
-    CACHE_REFRESH, CHANGE_TOPICS, CONTAINMENT_ADD, CONTAINMENT_DELETE, MEMBERSHIP_ADD, MEMBERSHIP_DELETE,
-    PREFER_CONTAINMENT, QUAD_COLUMNS, UNKNOWN_RESOURCE,
+    ALL_TOPICS, CACHE_REFRESH, CHANGE_TOPICS, CONTAINMENT_ADD, CONTAINMENT_DELETE, MEMBERSHIP_ADD, MEMBERSHIP_DELETE,
+    METADATA_CONTEXT, PREFER_CONTAINMENT, QUAD_COLUMNS, UNKNOWN_RESOURCE,
 )
 
 QUAD = list(QUAD_COLUMNS)
@@ -431,9 +431,9 @@ def export_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.create(spark, "nquads").publish("documents", "nquads", docs)
 
 
-def export_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's metadata as a JSON-LD document, written one row per resource."""
-    docs = ex.export_metadata(backfilled(cl.open_inputs(spark, data_dir)).metadata())
+def export_metadata(spark: SparkSession, data_dir: str, context: str = METADATA_CONTEXT) -> DataFrame:
+    """Every resource's metadata as a JSON-LD document that names ``context``, written one row per resource."""
+    docs = ex.export_metadata(backfilled(cl.open_inputs(spark, data_dir)).metadata(), context)
     return Store.create(spark, "jsonld").publish("documents", "jsonld", docs)
 
 
@@ -542,10 +542,10 @@ def refresh_and_notify(spark: SparkSession, data_dir: str, window_seconds: int =
 
 # --- Streaming ----------------------------------------------------------------
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All topics read as a stream with a declared schema; every delivered row comes back unchanged."""
+def read_messages(spark: SparkSession, data_dir: str, topics=ALL_TOPICS) -> DataFrame:
+    """The named topics read as a stream with a declared schema; every delivered row comes back unchanged."""
     inputs = cl.open_inputs(spark, data_dir)
-    return stream.read_topics_as_stream(inputs, Store.create(spark, "read"), None)
+    return stream.read_topics_as_stream(inputs, Store.create(spark, "read"), topics)
 
 
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:

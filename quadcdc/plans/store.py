@@ -125,12 +125,16 @@ class Store:
         """Each resource's metadata row from its latest committed generation."""
         gens = self._visible()
         res = self._read_generations("resources", gens)
+        if len(gens) == 1:
+            return res
         latest = res.groupBy("resource").agg(F.max("generation").alias("generation"))
         return res.join(latest, ["resource", "generation"], "left_semi")
 
     def current_snapshot(self) -> DataFrame:
-        """Each resource's snapshot rows from its latest committed generation."""
+        """Each resource's snapshot rows from its latest committed generation; a single one is read as it is."""
         gens = self._visible()
+        if len(gens) == 1:
+            return self._read_generations("snapshot", gens)
         res = self._read_generations("resources", gens)
         latest = res.groupBy("resource").agg(F.max("generation").alias("generation"))
         snap = self._read_generations("snapshot", gens)

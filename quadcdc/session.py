@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let adaptive execution coalesce the partitions of persisted intermediates too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Remove a checkpoint's files once nothing refers to it, so a long-running service does not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

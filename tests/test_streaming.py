@@ -61,6 +61,7 @@ def test_members_stream_in_many_batches(spark, small_dir, tmp_path):
 def test_read_and_write_messages_keep_every_row(spark, small_dir):
     batch = rows(cl.open_inputs(spark, small_dir).messages())
     assert rows(jobs.read_messages(spark, small_dir)) == batch
+    assert rows(jobs.read_messages(spark, small_dir, ["cache-refresh"])) == {r for r in batch if r[0] == "cache-refresh"}
     published = jobs.write_messages(spark, small_dir).collect()
     refresh = {(r[4], r[1], r[2]) for r in batch if r[0] == "cache-refresh"}
     assert {(r.seq, r.key, r.value) for r in published} == refresh
