@@ -161,22 +161,25 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
 
 
 def _grouped(marked: DataFrame, distance: int) -> DataFrame:
-    """``marked`` (doc_id, print and more) with the smallest doc_id of each document's group."""
+    """``marked`` (doc_id, print and more) with each document's group: its smallest print and its smallest doc_id."""
     marked = written(marked, "fingerprints")
     prints = written(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = connected(near_links(prints.select("print"), distance))
     named = prints.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    names = named.join(firsts, "component").select(F.col("print").alias("p"), "component_id")
+    names = named.join(firsts, "component").select(F.col("print").alias("p"), "component", "component_id")
     return marked.join(names, F.col("print") == F.col("p")).drop("p")
 
 
 def one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``documents`` without near-duplicates: of each group, one with the smallest id stays."""
+    """The rows of ``documents`` without near-duplicates: of each group, one with the smallest id stays.
+
+    Ids may be null or occur more than once; only fingerprints make a group.
+    """
     rows = pack(documents).withColumn("print", fingerprints(F.col("row.text"), shingle))
     rows = written(rows.withColumn("place", F.monotonically_increasing_id()), "documents-fingerprints")
     marks = rows.select(F.col("row.doc_id").alias("doc_id"), "print", "place")
-    kept = _grouped(marks, distance).where("doc_id <=> component_id").groupBy("component_id", "doc_id").agg(
-        F.min("place").alias("kept"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place"))
+    kept = _grouped(marks, distance).groupBy("component").agg(first["place"].alias("kept"))
     return rows.join(kept.select("kept"), F.col("place") == F.col("kept"), "left_semi").select("row.*")

@@ -110,6 +110,14 @@ def test_near_duplicates_equal_brute_force(spark):
         (i, f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group, strict=True))}
 
 
+def test_one_of_each_keeps_different_texts_under_null_and_equal_ids(spark):
+    r = random.Random(6)
+    a, b, c, d, e = (" ".join(f"w{r.randrange(500)}" for _ in range(300)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (None, e), (9, e), (8, e)]
+    got = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (8, e)], key=str)
+
+
 def test_mix_comes_near_its_targets(spark, documents):
     docs = spark.createDataFrame([(i, "w " * (i % 40 + 1), "en", "abcd"[min(i % 9, 3)], "own") for i in range(3000)], DOCUMENTS)
     rows = mixing.mix_report(docs).collect()
