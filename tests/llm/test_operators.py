@@ -87,6 +87,13 @@ def test_main_text_of_unseen_pages():
     assert html_text.main_text(None, model) == ""
 
 
+def test_stray_quotes_in_tags_hide_no_text():
+    """The tags are broken on purpose."""
+    for tag in ('<p class="a"">', "<p title=it's>", '<p ">', "<p class=a' id = 'x>y'>", '<p title=a"b>', "<p a= >", '<p title="1 > 0">'):
+        page = f"<div>{tag}one</p><p>two</p></div>"
+        assert [text for _, text in html_text.parse(page)[1]] == ["one", "two"], tag
+
+
 def test_archives_store_a_payload_once(spark):
     pages = spark.createDataFrame([(1, "u1", "same"), (2, None, "same"), (3, "u 3", None), (4, "u4", ""), (5, "u5", "é")],
                                   "page_id long, url string, html string")
