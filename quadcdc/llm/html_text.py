@@ -25,11 +25,16 @@ ATTRIBUTES = r"""(?:[\s/]+|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*(?:"|\Z)|'[^']*
 MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
-#: Elements whose text is never shown, elements without an end, and elements that stand inside a line of text.
-UNSEEN = frozenset("script style title noscript template textarea select svg iframe object math".split())
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold plain characters up to their end tag, or to the page's end, and all whose text is never shown.
+RAW = frozenset("script style title textarea".split())
+UNSEEN = RAW | frozenset("noscript template select svg iframe object annotation annotation-xml".split())
+#: Elements of formulas; a formula stands inside a line of text.
+FORMULA = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms "
+                    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+#: Elements without an end, and elements that stand inside a line of text.
+EMPTY = frozenset("area base br col embed hr img input link meta mspace param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var br wbr img".split())
+                   "strong sub sup time tt u var br wbr img mspace".split()) | FORMULA
 #: What an opening tag closes when it is still open: another one of its kind, up to the element that may hold both.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -62,6 +67,40 @@ def _words(attributes: str) -> tuple[tuple[str, ...], int | None]:
     return tuple(sorted({w.lower() for w in words})), label
 
 
+def _markup(page: str) -> list[tuple[int, int, str, str, str]]:
+    """Start, end, slash, name and attributes of each piece of markup in page order.
+
+    An element that is never shown is one piece without a name, with all that
+    it holds.  If its end tag is missing, only its tag is, unless it is raw.
+    """
+    pieces: list[tuple[int, int, str, str, str]] = []
+    opened: dict[str, list[int]] = {}  # by name, the pieces that open an element that is never shown
+    at = 0
+    while m := MARKUP.search(page, at):
+        start, at = m.start(), m.end()
+        ending, tag, attributes = m[1] or "", (m[2] or "").lower(), m[3] or ""
+        if tag not in UNSEEN:
+            pieces.append((start, at, ending, tag, attributes))
+            continue
+        if ending:
+            if opened.get(tag):
+                first = opened[tag].pop()
+                start = pieces[first][0]
+                del pieces[first:]
+                for others in opened.values():
+                    while others and others[-1] >= first:
+                        others.pop()
+        elif attributes.endswith("/") and (tag == "svg" or opened.get("svg")):
+            pass  # drawings close their elements like XML
+        elif tag in RAW:
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+        else:
+            opened.setdefault(tag, []).append(len(pieces))
+        pieces.append((start, at, "", "", ""))
+    return pieces
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page in page order, and its blocks of text, each with its element's position.
 
@@ -95,10 +134,9 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             node.links += len(text) * any(tag == "a" for tag, _ in stack[-4:])
 
     at = 0
-    while m := MARKUP.search(page, at):
-        add(page[at:m.start()])
-        at = max(m.end(), m.start() + 1)
-        ending, tag, attributes = m[1], (m[2] or "").lower(), m[3]
+    for start, end, ending, tag, attributes in _markup(page):
+        add(page[at:start])
+        at = end
         if not tag or tag in WHOLE:
             continue
         if ending:
@@ -106,14 +144,10 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             if k:
                 close(k)
             continue
-        if tag in UNSEEN:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
         if tag in INLINE:
-            if tag in EMPTY:
+            if tag in EMPTY or tag == "mtd":
                 run.append(" ")
-            else:
+            if tag not in EMPTY and not (tag in FORMULA and attributes.endswith("/")):
                 stack.append((tag, stack[-1][1]))
             continue
         for k in range(len(stack) - 1, 0, -1):

@@ -94,6 +94,18 @@ def test_stray_quotes_in_tags_hide_no_text():
         assert [text for _, text in html_text.parse(page)[1]] == ["one", "two"], tag
 
 
+def test_drawings_and_formulas_hide_no_text():
+    def texts(page):
+        return [text for _, text in html_text.parse(page)[1]]
+
+    for unseen in ("<svg/>", '<svg width="1" />', "<svg><title/><style/><text>no</text></svg>", "<svg><svg>no</svg>no</svg>",
+                   "<svg>", "<iframe src=x />", "<noscript><svg></noscript>", "<script>'<svg>'</script>", "<select><option>no</select>"):
+        assert texts(f"<p>one</p>{unseen}<p>two</p><svg><text>no</text></svg><p>three</p>") == ["one", "two", "three"], unseen
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert texts(f"<p>Let {formula} or <math/>more.</p><p>two</p>") == ["Let x=2 or more.", "two"]
+    assert texts("<p>one</p><script>no<p>no</p>") == ["one"]
+
+
 def test_archives_store_a_payload_once(spark):
     pages = spark.createDataFrame([(1, "u1", "same"), (2, None, "same"), (3, "u 3", None), (4, "u4", ""), (5, "u5", "é")],
                                   "page_id long, url string, html string")
