@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 DIMENSIONS = 8192
 SAMPLE_PER_LANGUAGE = 600
 CENTROIDS = 3
+#: The least share of a language's training texts that make a centroid.  Fewer are odd texts, some in other languages.
+LEAST_SHARE = 0.01
 #: Distinct n-grams from which on the length of a text no longer matters for its distance.
 FULL_LENGTH = 200
+#: A text is rejected below this share of the closeness that 99% of the training texts exceed.  Nearly all texts in
+#: languages that weren't learned stay below it, and hardly any others.
+REJECT_BELOW = 0.4
 UNDETERMINED = "und"
 
 
@@ -55,7 +60,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def closeness(counts: np.ndarray, cosines: np.ndarray) -> np.ndarray:
     """Cosines made comparable between short and long texts: few n-grams can't come near a centroid of many."""
-    return cosines * np.sqrt(FULL_LENGTH / np.clip((counts > 0).sum(1), 1, FULL_LENGTH))
+    return cosines * FULL_LENGTH / np.clip((counts > 0).sum(1), 1, FULL_LENGTH)
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,8 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
         own = (rows @ centers.T).argmax(1)
         centers = np.vstack([_unit(rows[own == j].mean(0)) if (own == j).any() else centers[j]
                              for j in range(len(centers))])
-    return centers
+    sizes = np.bincount((rows @ centers.T).argmax(1), minlength=len(centers))
+    return centers[sizes >= min(LEAST_SHARE * len(rows), sizes.max())]
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
@@ -114,8 +120,8 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids:
     vectors = _unit(np.log1p(counts) * idf)
     found = {lang: _cluster(vectors[names == lang], centroids) for lang in sorted(set(names))}
     centers = np.vstack(list(found.values())).astype(np.float32)
-    typical = np.quantile(closeness(counts, (vectors @ centers.T).max(1)), 0.001)
-    return LanguageModel(idf, centers, tuple(lang for lang, c in found.items() for _ in c), float(typical) / 3)
+    typical = np.quantile(closeness(counts, (vectors @ centers.T).max(1)), 0.01)
+    return LanguageModel(idf, centers, tuple(lang for lang, c in found.items() for _ in c), float(typical) * REJECT_BELOW)
 
 
 def predict(text: Column, model: LanguageModel) -> Column:

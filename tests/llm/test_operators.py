@@ -158,6 +158,22 @@ def test_languages_are_told_apart(spark):
     assert all(x.lang_pred == ("und" if x.doc_id >= 999 else truth[x.doc_id]) for x in got)
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    r = random.Random(4)
+    words_of = {"xx": "the and with from that which their would about".split(), "yy": "der und mit von nicht auch sich wird durch".split(),
+                "zz": "kuka joki sekä hyvä pääosa löytyy ääni köyhä yö".split()}
+
+    def text(lang):
+        return " ".join("".join(r.sample(words_of[lang], k=2)) for _ in range(80))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["xx", "yy"] * 150)]
+    rows.append((300, text("zz"), "xx"))  # a wrong label
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(lang, text(lang)) for lang in ["xx", "yy", "zz"] * 20], "lang string, text string")
+    got = asked.select("lang", language.predict(F.col("text"), model)["rejected"].alias("rejected")).distinct().collect()
+    assert {tuple(x) for x in got} == {("xx", False), ("yy", False), ("zz", True)}
+
+
 def test_vectors(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(400, 16))
