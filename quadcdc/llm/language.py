@@ -18,7 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Hashed n-gram dimensions, training documents per language at most (in expectation), centroids per language.
+from quadcdc.llm.common import written
+
+#: Hashed n-gram dimensions, training documents per language at most, centroids per language.
 DIMENSIONS = 8192
 SAMPLE_PER_LANGUAGE = 600
 CENTROIDS = 3
@@ -98,22 +100,32 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """A model from rows of ``doc_id, text, lang``; rows without a language or a letter don't count.
 
-    About ``per_language`` documents of each language, chosen by a hash of
-    their ids, are read as whole texts.  No usable row gives a model that
-    rejects every text.
+    Up to ``per_language`` different documents of each language, those with the
+    smallest hashes of id and text, are read as whole texts.  No usable row
+    gives a model that rejects every text.
     """
     known = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = known.withColumn("place", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("place").alias("n")).collect()}
     if not sizes:
         return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), (UNDETERMINED,), 2.0)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])[F.col("lang")]
+
+    def below(limits: dict[str, float]) -> Column:
+        return F.col("place") <= F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
+
+    # Sizes are estimates, so somewhat more than needed is set aside first.
+    ample = {lang: (1.5 * per_language + 30) / max(n, 1) for lang, n in sizes.items()}
+    near = written(known.where(below(ample)).dropDuplicates(["lang", "place"]), "language-sample")
+    places: dict[str, list[float]] = {}
+    for r in near.select("lang", "place").collect():
+        places.setdefault(r["lang"], []).append(r["place"])
+    last = {lang: sorted(p)[:per_language][-1] for lang, p in places.items()}
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: np.minimum(ngram_counts(t), 65_535).astype("<u2").tobytes())
 
-    rows = known.where(place < share).select("lang", packed("text").alias("counts")).orderBy("lang", "counts").collect()
+    rows = near.where(below(last)).select("lang", packed("text").alias("counts")).orderBy("lang", "counts").collect()
     counts = np.stack([np.frombuffer(r["counts"], "<u2") for r in rows]).astype(np.float32)
     names = np.array([r["lang"] for r in rows])
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.01

@@ -174,6 +174,15 @@ def test_texts_in_an_unlearned_language_are_rejected(spark):
     assert {tuple(x) for x in got} == {("xx", False), ("yy", False), ("zz", True)}
 
 
+def test_training_texts_are_bounded_under_null_and_equal_ids(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language, "_cluster", lambda rows, k: sizes.append(len(rows)) or rows[:1])
+    rows = [(None if i % 3 else 7, f"text {'abcdefgh'[i % 8]} {i}", "xx" if i % 4 else "yy") for i in range(2000)]
+    rows += [(None, "the same text", "zz")] * 500
+    language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert sizes == [20, 20, 1]
+
+
 def test_vectors(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(400, 16))
