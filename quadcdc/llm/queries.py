@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadcdc.llm import bpe, cover_tree, html_text, language, mixing, neighbours, simhash, token_files, warc
+from quadcdc.llm import (bpe, cover_tree, html_text, language, mixing, neighbours, phrases, quality, ranking, simhash,
+                         token_files, warc)
 from quadcdc.llm import personal_data as personal
 from quadcdc.llm.common import read_table
 from quadcdc.llm.labelled_pages import labelled_pages
@@ -76,3 +77,18 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all embeddings for every hundredth."""
     return neighbours.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most closely bound phrases of each language in all documents."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of all documents, learned from two thirds of the texts labelled as good."""
+    return quality.rate(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
