@@ -1,6 +1,6 @@
-"""BPE encoding and decoding of whole texts, with long unsplit text encoded as a tree of halves.
+"""BPE encoding and decoding of whole texts, with long texts encoded as a tree of halves.
 
-A run of text without white space may be as long as a document.  It is cut
+A long text, which may hold no white space at all, is cut
 in halves down to short pieces, which are encoded in one parallel batch.  Then
 neighbours are joined from the leaves up: a window around the join is encoded
 again and grown until its tokens agree with those of the left part on one side
@@ -63,7 +63,7 @@ def join_parts(tokenizer: Tokenizer, text: str, left: Tokens, right: Tokens, sta
         window *= 2
 
 
-def encode_unsplit(tokenizer: Tokenizer, text: str, piece: int = 2048) -> list[int]:
+def encode_in_halves(tokenizer: Tokenizer, text: str, piece: int = 2048) -> list[int]:
     """Ids of a text encoded as a tree of halves; equal to encoding it in one go."""
     cuts = [0, len(text)]
     while cuts[1] - cuts[0] > piece:
@@ -79,7 +79,7 @@ def encode_unsplit(tokenizer: Tokenizer, text: str, piece: int = 2048) -> list[i
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs in turn; its memo stays when other work follows."""
-    return WordEncoder(path, encode_unsplit, memo_words=MEMO_WORDS)
+    return WordEncoder(path, encode_in_halves, memo_words=MEMO_WORDS)
 
 
 def round_trip(text: Column, tokenizer_path: str, keep_ids: bool) -> Column:

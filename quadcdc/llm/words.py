@@ -40,15 +40,20 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _plain(word: str) -> bool:
+    """Whether a word is letters only, in lower case too: ``İ`` becomes a letter and a mark, which joins punctuation."""
+    return word.isalpha() and ("İ" not in word or word.lower().isalpha())
+
+
 class WordEncoder:
     """Ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    ``long_text`` encodes units longer than ``long_chars`` characters, which
-    hold no white space to split at; by default the tokenizer does.
+    ``long_text`` encodes texts longer than ``long_chars`` characters; without
+    it their words are looked up like those of any other text.
     """
 
     def __init__(self, path: str, long_text: Callable[[Tokenizer, str], list[int]] | None = None,
-                 long_chars: int = 4096, memo_words: int = MEMO_WORDS):
+                 long_chars: int = 32_768, memo_words: int = MEMO_WORDS):
         self.tokenizer = load_tokenizer(path)
         self.memo_words = memo_words
         self.long_text, self.long_chars = long_text, long_chars
@@ -57,8 +62,6 @@ class WordEncoder:
         self.starts: dict[str, bytes] = {}  # by word, for words at the start of a line
 
     def _one(self, unit: str) -> bytes:
-        if self.long_text and len(unit) > self.long_chars:
-            return array("I", self.long_text(self.tokenizer, unit)).tobytes()
         return array("I", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
 
     def _unit(self, unit: str) -> bytes:
@@ -92,11 +95,11 @@ class WordEncoder:
         cores, lines, rest = {}, {}, []
         for w in missing:
             core = w.rstrip(TAILS)
-            if core.isalpha():
+            if _plain(core):
                 cores[w] = core
             elif "\n" in core:
                 lines[w] = [(x.rstrip(TAILS), x) for x in w.split("\n")]
-                if not all(core.isalpha() for core, _ in lines[w]):
+                if not all(_plain(core) for core, _ in lines[w]):
                     del lines[w]
                     rest.append(w)
             else:
@@ -126,6 +129,13 @@ class WordEncoder:
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.long_text:
+            return self._by_words(texts)
+        short = iter(self._by_words([t for t in texts if len(t) <= self.long_chars]))
+        return [next(short) if len(t) <= self.long_chars else array("I", self.long_text(self.tokenizer, t)).tobytes()
+                for t in texts]
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         words = [t.split(" ") for t in texts]
         coded = [list(map(self.words.get, w)) for w in words]
         gaps, missing = [], set()
