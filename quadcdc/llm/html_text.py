@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -109,6 +110,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """
     nodes = [Node(-1, "body", ())]
     stack: list[tuple[str, int]] = [("body", 0)]  # open elements, inline ones with their block's position
+    opened = Counter(["body"])  # how many open elements have each name
     blocks: list[tuple[int, str]] = []
     run: list[str] = []
 
@@ -124,8 +126,13 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     def close(k: int) -> None:
         if any(tag not in INLINE for tag, _ in stack[k:]):
             flush()
+        opened.subtract(tag for tag, _ in stack[k:])
         del stack[k:]
 
+    def open_element(tag: str, block: int) -> None:
+        stack.append((tag, block))
+        opened[tag] += 1
+
     def add(text: str) -> None:
         if text:
             run.append(text)
@@ -140,15 +147,14 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not tag or tag in WHOLE:
             continue
         if ending:
-            k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if k:
-                close(k)
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         if tag in INLINE:
             if tag in EMPTY or tag == "mtd":
                 run.append(" ")
             if tag not in EMPTY and not (tag in FORMULA and attributes.endswith("/")):
-                stack.append((tag, stack[-1][1]))
+                open_element(tag, stack[-1][1])
             continue
         for k in range(len(stack) - 1, 0, -1):
             if stack[k][0] == "p" or stack[k][0] in CLOSES.get(tag, ()):
@@ -161,7 +167,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             words, label = _words(attributes)
             parent = stack[-1][1]
             nodes.append(Node(parent, tag, words, label))
-            stack.append((tag, len(nodes) - 1))
+            open_element(tag, len(nodes) - 1)
     add(page[at:])
     flush()
     return nodes, blocks
