@@ -29,6 +29,7 @@ from quadcdc.plans.store import Store
 from quadcdc.session import materialize
 from quadcdc.sources import tables
 from quadcdc.streaming import service as stream
+from quadcdc.streaming.windows import PANE_SCHEMA
 from quadcdc.vocab import (
     ALL_TOPICS, CACHE_REFRESH, CHANGE_TOPICS, CONTAINMENT_ADD, CONTAINMENT_DELETE, MEMBERSHIP_ADD, MEMBERSHIP_DELETE,
     METADATA_CONTEXT, PREFER_CONTAINMENT, QUAD_COLUMNS, UNKNOWN_RESOURCE,
@@ -214,8 +215,7 @@ def summarize_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Times of the transactions that changed each resource's description."""
-    state = cl.replayed(cl.change_log(cl.open_inputs(spark, data_dir)))
-    return state.resources.select("partition", "resource", "versions")
+    return replay.version_lists(cl.change_log(cl.open_inputs(spark, data_dir)))
 
 
 def resource_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,14 +379,14 @@ def known_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored snapshots of the resources named by refresh requests.
 
-    The store is first filled with the change log (journals and change
-    messages); the requests then rebuild only their resources, from only
-    their change rows, as a new generation.
+    The store is first filled from journals and change messages; the requests
+    then write the snapshots and metadata of their resources, from only those
+    resources' folded quads.
     """
     inputs = cl.open_inputs(spark, data_dir)
     store = Store.create(spark, "refresh")
-    svc.import_journals(store, inputs.journals())
-    svc.apply_changes(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
+    svc.import_and_fold(store, inputs.journals())
+    svc.upsert(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
     requests = refresh_requests(inputs).select("topic", "seq", "key", "value", "ts")
     return _snapshot_columns(svc.refresh(store, "requests-0", requests, inputs.tenants))
 
@@ -458,7 +458,7 @@ def backfill_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = cl.open_inputs(spark, data_dir)
     store = Store.create(spark, "backfill")
     svc.backfill(store, inputs)
-    return _snapshot_columns(store.current_snapshot())
+    return _snapshot_columns(store.read_table("snapshot"))
 
 
 def _seq_cut(messages: DataFrame, fraction: float) -> int:
@@ -469,29 +469,27 @@ def _seq_cut(messages: DataFrame, fraction: float) -> int:
 def upsert_snapshots(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
     """Build the store from journals and messages before ``cut``, then merge the later messages.
 
-    The merge appends the later batch's change rows and rewrites only the
-    snapshots and metadata of the resources it touched.  Running the merge a
-    second time changes nothing.
+    The merge appends the later batch's change rows and their folded state, and
+    reads nothing of what was stored before.  Running the merge a second time
+    changes nothing.
     """
     inputs = cl.open_inputs(spark, data_dir)
     changes_topics = inputs.messages(msg.CHANGE_TOPIC_NAMES)
     cut = _seq_cut(changes_topics, 0.5) if cut is None else cut
     store = Store.create(spark, "upsert")
-    svc.import_journals(store, inputs.journals())
-    svc.apply_changes(store, "before", changes_topics.where(F.col("seq") < cut), inputs.tenants)
-    svc.rebuild(store, base=True)
+    svc.import_and_fold(store, inputs.journals())
+    svc.upsert(store, "before", changes_topics.where(F.col("seq") < cut), inputs.tenants)
     svc.upsert(store, "after", changes_topics.where(F.col("seq") >= cut), inputs.tenants)
     return _snapshot_columns(store.current_snapshot())
 
 
 def compact_snapshots(spark: SparkSession, data_dir: str, refreshes: int = 4) -> DataFrame:
-    """Refresh the store in several batches (one generation each), then compact it to one generation."""
+    """Refresh the store in several batches (one part of the state each), then fold the parts into one."""
     inputs = cl.open_inputs(spark, data_dir)
     changes_topics = inputs.messages(msg.CHANGE_TOPIC_NAMES)
     bounds = [None, *[_seq_cut(changes_topics, i / refreshes) for i in range(1, refreshes)], None]
     store = Store.create(spark, "compact")
-    svc.import_journals(store, inputs.journals())
-    svc.rebuild(store, base=True)
+    svc.import_and_fold(store, inputs.journals())
     for i in range(refreshes):
         lo, hi = bounds[i], bounds[i + 1]
         part = changes_topics
@@ -500,7 +498,7 @@ def compact_snapshots(spark: SparkSession, data_dir: str, refreshes: int = 4) ->
         if hi is not None:
             part = part.where(F.col("seq") < hi)
         svc.upsert(store, f"refresh-{i}", part, inputs.tenants)
-    svc.compact(store)
+    store.compact()
     return _snapshot_columns(store.current_snapshot())
 
 
@@ -533,11 +531,11 @@ def refresh_and_notify(spark: SparkSession, data_dir: str, window_seconds: int =
     """
     inputs = cl.open_inputs(spark, data_dir)
     store = Store.create(spark, "refresh")
-    svc.import_journals(store, inputs.journals())
+    svc.import_and_fold(store, inputs.journals())
     dirty = svc.apply_changes(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
     requests = svc.coalesced_requests(dirty, window_seconds).unionByName(
         refresh_requests(inputs).select("seq", "key", "value", "ts"))
-    return svc.refresh_and_notify(store, "requests-0", requests, inputs.tenants)
+    return svc.refresh_and_notify(store, "requests-0", requests, inputs.tenants, ["backfill"])
 
 
 # --- Streaming ----------------------------------------------------------------
@@ -572,25 +570,16 @@ def stream_current_members(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = cl.open_inputs(spark, data_dir)
     members = Store.create(spark, "members")
     stream.start_members(inputs, members).awaitTermination()
-    current = members.current_snapshot()
-    return current.select(partition_of_key(F.col("resource")).alias("partition"), "resource", *QUAD)
+    return replay.live_quads(members.current_quads())
 
 
-def coalesce_triggered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh requests fired per pane (micro-batch): one per key and pane, the earliest message."""
+def coalesce_triggered(spark: SparkSession, data_dir: str, delay_seconds: float = 1) -> DataFrame:
+    """Refresh requests fired ``delay_seconds`` after a key's first message: one per key and pane, the earliest message."""
     inputs = cl.open_inputs(spark, data_dir)
     store = Store.create(spark, "triggered")
     stream.start_ingest(inputs, store).awaitTermination()
-    requests = store.path("requests")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        panes = co.coalesce_per_key(batch).withColumn("pane", F.lit(batch_id))
-        store.write_batch("requests", f"pane-{batch_id:08d}", panes)
-
-    (stream.dirty_stream(store).writeStream.foreachBatch(each)
-     .option("checkpointLocation", store.path("_checkpoints/triggered"))
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(requests).select("key", "seq", "value", "ts", "messages", "pane")
+    stream.run_panes(store, delay_seconds)
+    return spark.read.schema(PANE_SCHEMA).parquet(store.path("requests"))
 
 
 def run_change_service(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:

@@ -104,7 +104,7 @@ def import_change_rows(journals: DataFrame) -> DataFrame:
 def change_rows_from_lines(lines: DataFrame) -> DataFrame:
     """Change rows of the kept transactions, from :func:`classify_lines` output."""
     kept = lines.where(
-        F.col("inside") & F.col("op").isNotNull() & F.col("tx_line").isNotNull() & _transaction_reason().isNull()
+        F.col("resource").isNotNull() & F.col("inside") & F.col("op").isNotNull() & F.col("tx_line").isNotNull() & _transaction_reason().isNull()
     )
     quads = kept.select(
         "journal_path", "resource", "pos", "seg", "tx_line", "op",
@@ -132,10 +132,10 @@ def journal_quarantine(journals: DataFrame) -> DataFrame:
 
     Reasons: ``aborted`` (ends in TA), ``unterminated`` (no TC or TA before the
     end), ``bad_header`` (no valid modified instant), ``bad_line`` (a line that
-    is not one valid change); ``no_resource`` for a journal whose resource is
-    unknown (``tx_line`` null).
+    is not one valid change).  A journal whose resource is unknown gives
+    one more row, with a null ``tx_line`` and ``no_resource``.
     """
-    return quarantine_from_lines(classify_lines(journals.where(F.col("resource").isNotNull())), journals)
+    return quarantine_from_lines(classify_lines(journals), journals)
 
 
 def quarantine_from_lines(lines: DataFrame, journals: DataFrame) -> DataFrame:

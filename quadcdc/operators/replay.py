@@ -94,6 +94,75 @@ def quad_state(changes: DataFrame) -> DataFrame:
     ).withColumn("partition", partition_of(F.col("resource")))
 
 
+STATE_SCHEMA = ("resource string, " + ", ".join(f"{c} string" for c in QUAD)
+                + ", last struct<src: int, tx_ts: timestamp, k: bigint, op_rank: int>, last_tx timestamp")
+
+
+def no_times() -> Column:
+    return F.array().cast("array<timestamp>")
+
+
+def folded(changes: DataFrame) -> DataFrame:
+    """The latest change of each ``(resource, quad)`` among some change rows, and its latest change time.
+
+    The greatest of several greatest changes is the greatest of all, so what
+    is folded in parts can be folded again into the state of the whole log.
+    """
+    return changes.groupBy("resource", *QUAD).agg(F.max(change_order()).alias("last"), F.max("tx_ts").alias("last_tx"))
+
+
+def folded_again(states: DataFrame) -> DataFrame:
+    """One row per ``(resource, quad)`` from the rows of several parts."""
+    return states.groupBy("resource", *QUAD).agg(F.max("last").alias("last"), F.max("last_tx").alias("last_tx"))
+
+
+def state_of(states: DataFrame) -> DataFrame:
+    """Folded rows with their last op, as :func:`quad_state` gives them, without version times."""
+    op = F.when(F.col("last.op_rank") == 1, F.lit("D")).otherwise(F.lit("A"))
+    return states.select("resource", *QUAD, op.alias("last_op"), "last_tx", partition_of(F.col("resource")).alias("partition"))
+
+
+def modified(quads: DataFrame) -> DataFrame:
+    """Each resource's latest change time."""
+    latest = quads.groupBy("resource").agg(F.max("last_tx").alias("modified"))
+    return latest.withColumn("partition", partition_of(F.col("resource")))
+
+
+def description_times(changes: DataFrame) -> DataFrame:
+    """``resource, tx_ts``: the distinct times at which a description graph of a resource changed."""
+    return changes.where(F.col("graph").isin(list(DESCRIPTION_GRAPHS))).select("resource", "tx_ts").distinct()
+
+
+def with_versions(resources: DataFrame, times: DataFrame) -> DataFrame:
+    """Resources with their sorted version times; ``times`` may repeat a pair.
+
+    Pairs are made distinct before any array is built, so an array never holds
+    more than one entry per version.
+    """
+    lists = times.select("resource", "tx_ts").distinct().groupBy("resource").agg(
+        F.array_sort(F.collect_list("tx_ts")).alias("versions"))
+    return resources.join(lists, "resource", "left").withColumn("versions", F.coalesce("versions", no_times()))
+
+
+def version_lists(changes: DataFrame) -> DataFrame:
+    """The sorted version times of each resource with change rows.
+
+    Changes are reduced to distinct pairs of resource and time first; a pair
+    without a time stands for the changes of other graphs.
+    """
+    described = F.when(F.col("graph").isin(list(DESCRIPTION_GRAPHS)), F.col("tx_ts"))
+    pairs = changes.select("resource", described.alias("tx_ts")).distinct()
+    lists = pairs.groupBy("resource").agg(F.array_sort(F.collect_list("tx_ts")).alias("versions"))
+    return lists.select(partition_of(F.col("resource")).alias("partition"), "resource", "versions")
+
+
+def metadata(quads: DataFrame, times: DataFrame) -> DataFrame:
+    """The metadata row of each resource, from its quads and its version times."""
+    described = resource_state(quads.withColumn("versions", no_times())).drop("versions")
+    return with_versions(described, times).select(
+        "partition", "resource", "interaction_model", "types", "inbox", "modified", "versions")
+
+
 def _own(c: str, graph: str, predicate: str) -> Column:
     """The object of a live quad about the resource itself with this graph and predicate."""
     return F.when(

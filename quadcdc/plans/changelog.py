@@ -21,40 +21,39 @@ from quadcdc.sources import tables
 from quadcdc.vocab import ALL_TOPICS
 
 
+#: Session setting: in how many partitions to decode batch inputs.  Unset, the splits of their files decide.
+INPUT_PARTITIONS = "spark.quadcdc.inputPartitions"
+
+
 @dataclass
 class Inputs:
-    """Where the service's three inputs live, with the tenant settings already checked."""
+    """Where the service's inputs live, with the tenant settings already checked."""
 
     spark: SparkSession
     data_dir: str
     tenants: Tenants
+    topics: tables.TopicSource
 
     def messages(self, topics=ALL_TOPICS, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-        df = tables.read_messages(self.spark, self.data_dir, topics, stream, max_files_per_trigger)
-        return df if stream else spread(df)
+        df = self.topics.read(self.spark, topics, stream, max_files_per_trigger)
+        return df if stream else self._dealt(df)
 
     def journals(self) -> DataFrame:
-        return spread(tables.read_journals(self.spark, self.data_dir))
-
+        return self._dealt(tables.read_journals(self.spark, self.data_dir))
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores when it yields fewer splits than the cluster has.
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        """Decoding is CPU-bound, and a file with one row group gives one task: the session may ask for more."""
+        partitions = self.spark.conf.get(INPUT_PARTITIONS, None)
+        return df.repartition(int(partitions)) if partitions else df
 
-    Decoding is CPU-bound; a small input stored as one Parquet row group would
-    otherwise be decoded by a single task.  An input with at least as many
-    splits as the cluster has cores is left as it is; a smaller one is shuffled.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access (Spark Connect) keep the scan's own splits
-    return df.repartition(parallelism) if splits < parallelism else df
 
+def open_inputs(spark: SparkSession, data_dir: str, topics: tables.TopicSource | None = None) -> Inputs:
+    """Check the tenant settings (raising before any data is read) and describe the inputs.
 
-def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Check the tenant settings (raising before any data is read) and describe the inputs."""
-    return Inputs(spark, data_dir, load_tenants(tables.read_settings(spark, data_dir)))
+    Messages come from ``topics``, by default the table ``topic_messages`` of the folder.
+    """
+    tenants = load_tenants(tables.read_settings(spark, data_dir))
+    return Inputs(spark, data_dir, tenants, topics or tables.TopicSource(tables.table_path(data_dir, "topic_messages")))
 
 
 def classified(inputs: Inputs, topics=ALL_TOPICS, resources: DataFrame | None = None) -> DataFrame:
@@ -127,8 +126,3 @@ class Replayed:
 def replayed(changes: DataFrame) -> Replayed:
     return Replayed(replay.quad_state(changes))
 
-
-def requested_changes(changes: DataFrame, requests: DataFrame) -> DataFrame:
-    """Only the change rows of requested resources (a semi join on the request keys)."""
-    keys = requests.select(F.col("key").alias("resource")).where(F.col("resource").isNotNull()).distinct()
-    return changes.join(keys, "resource", "left_semi")

@@ -1,9 +1,11 @@
 """The service's write paths as batch steps that streaming queries and backfills share.
 
 Each step takes one batch of rows (a micro-batch inside ``foreachBatch``, or
-a whole table in a backfill), writes its outputs in the order journal →
-rejects → dirty stream → snapshot → notifications, and names every output
-folder after the batch, so a retried batch overwrites what it wrote before.
+a whole table in a backfill), writes its outputs in the order change log →
+known resources → rejects → dirty stream, then folded state → notifications, and
+names every output folder after the batch, so a retried batch repeats nothing.
+Of earlier batches only the numbers of messages and the names of resources are
+read, never their changes.
 """
 
 from __future__ import annotations
@@ -36,23 +38,26 @@ def read_changes(store: Store) -> DataFrame:
 
 
 def apply_changes(store: Store, batch: str, messages: DataFrame, tenants: Tenants,
-                  topics=msg.CHANGE_TOPICS) -> DataFrame:
-    """Apply one batch of change messages: journal, then rejects, then the dirty stream.
+                  topics=msg.CHANGE_TOPICS, once: bool = False) -> DataFrame:
+    """Apply one batch of change messages: change log, known resources, rejects, then the dirty stream.
 
     Returns the accepted rows (the dirty stream written for this batch).
-    The batch is decoded once and kept for its three sinks.
+    The batch is decoded once and kept for its sinks.  With ``once``, folders
+    that an earlier attempt completed stay as they are, because other queries
+    may be reading them.
     """
+    write = store.write_once if once else store.write_batch
     judged = msg.classify_messages(messages, tenants, route_columns=()).persist()
     try:
         low = judged.agg(F.min("seq")).first()[0]
         rows = msg.change_rows_from_messages(judged, topics).dropDuplicates(["seq", *QUAD])
-        store.write_batch("changes", batch, first_time(store, "changes", batch, replay.from_messages(rows), low))
-        store.write_batch("rejects", batch, first_time(store, "rejects", batch, msg.rejects_table(judged, "change"), low))
-        accepted = msg.accepted_rows(judged, topics)
-        store.write_batch("dirty", batch, accepted)
+        write("changes", batch, first_time(store, "changes", batch, replay.from_messages(rows), low))
+        remember_resources(store, batch)
+        write("rejects", batch, first_time(store, "rejects", batch, msg.rejects_table(judged, "change"), low))
+        write("dirty", batch, msg.accepted_rows(judged, topics))
     finally:
         judged.unpersist()
-    return store.read_table("dirty").where(F.col("batch") == batch).drop("batch")
+    return store.read_batch("dirty", batch)
 
 
 def first_time(store: Store, table: str, batch: str, rows: DataFrame, low: int | None) -> DataFrame:
@@ -69,73 +74,89 @@ def first_time(store: Store, table: str, batch: str, rows: DataFrame, low: int |
     return rows.join(earlier.distinct(), "seq", "left_anti")
 
 
+def remember_resources(store: Store, batch: str) -> None:
+    """Add the resources of one batch of the change log to the index of known ones, unless it holds them already."""
+    found = store.read_batch("changes", batch).select("resource").distinct()
+    if any(b != batch for b in store.batches("known")):
+        earlier = store.read_table("known").where(F.col("batch") != batch).select("resource")
+        found = found.join(earlier, "resource", "left_anti")
+    store.write_batch("known", batch, found)
+
+
+def known_resources(store: Store) -> DataFrame:
+    """The resources that have change rows, from the index."""
+    return store.read_table("known", "resource string").select("resource").distinct()
+
+
 def import_journals(store: Store, journals: DataFrame) -> None:
     """Import stored journals into the change log, and quarantine what cannot be imported.
 
     The journals' lines are classified once and kept for both outputs.
     """
-    lines = jr.classify_lines(journals.where(F.col("resource").isNotNull())).persist()
+    lines = jr.classify_lines(journals).persist()
     try:
         store.write_batch("changes", "journals", replay.from_journals(jr.change_rows_from_lines(lines)))
         store.write_batch("quarantine", "journals", jr.quarantine_from_lines(lines, journals))
     finally:
         lines.unpersist()
+    remember_resources(store, "journals")
 
 
-def rebuild(store: Store, resources: DataFrame | None = None, base: bool = False) -> int:
-    """Rebuild snapshot and metadata of some resources (all when ``None``) as a new generation.
-
-    Only the change rows of the named resources are read (a semi join on
-    the change log), and only their rows are written.
-    """
-    changes = read_changes(store)
-    if resources is not None:
-        keys = resources.select(F.col("resource")).where(F.col("resource").isNotNull()).distinct()
-        changes = changes.join(keys, "resource", "left_semi")
-    state = cl.replayed(changes)
-    return store.write_generation(state.snapshot(), state.metadata(), base=base)
+def import_and_fold(store: Store, journals: DataFrame) -> None:
+    """Import stored journals and add them to the state."""
+    import_journals(store, journals)
+    store.fold("journals")
 
 
-def backfill(store: Store, inputs: cl.Inputs) -> int:
-    """Import journals and the whole message history, then build every resource as a base generation."""
-    import_journals(store, inputs.journals())
-    apply_changes(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
-    return rebuild(store, base=True)
+def backfill(store: Store, inputs: cl.Inputs) -> None:
+    """Import journals and the whole message history, fold them, and write every snapshot and its metadata."""
+    import_and_fold(store, inputs.journals())
+    upsert(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
+    store.write_batch("snapshot", "backfill", store.current_snapshot())
+    store.write_batch("resources", "backfill", store.current_resources())
 
 
-def compact(store: Store) -> int:
-    """Rewrite the current state of every resource as one base generation."""
-    return store.write_generation(
-        store.current_snapshot().drop("generation"), store.current_resources().drop("generation"), base=True)
-
+def upsert(store: Store, batch: str, messages: DataFrame, tenants: Tenants) -> None:
+    """Merge one batch of change messages: append its change rows and fold them, and nothing else, into the state."""
+    apply_changes(store, batch, messages, tenants)
+    store.fold(batch)
 
-def refresh_and_notify(store: Store, batch: str, requests: DataFrame, tenants: Tenants,
-                       serializer=nt.activity_stream_json) -> DataFrame:
-    """Rebuild the requested resources, then publish one notification per rebuilt request.
 
-    ``requests`` holds ``seq, key, value, ts``.  A request is rebuilt when
-    its key is routable and the resource has change rows; the others go to
-    the rejects table as ``bad_key``, ``unknown_partition`` or
-    ``unknown_resource``.  Notifications are written after the new
-    generation is committed, and only for requests whose payload is valid.
-    """
-    known = read_changes(store).select(F.col("resource").alias("_known_key")).distinct()
-    decoded = with_route(msg.decode_messages(requests), tenants, columns=("base_url",))
-    judged = decoded.join(known, decoded["key"] == known["_known_key"], "left").withColumn(
+def judged_requests(store: Store, requests: DataFrame, tenants: Tenants) -> DataFrame:
+    """Requests with ``routable``, the tenant's ``base_url`` and the ``reason`` why one can't be rebuilt, or null."""
+    known = known_resources(store).select(F.col("resource").alias("_known_key"))
+    routed = with_route(requests, tenants, columns=("base_url",))
+    return routed.join(known, routed["key"] == known["_known_key"], "left").withColumn(
         "reason",
         F.when(~has_partition(F.col("key")), F.lit(BAD_KEY))
         .when(~F.col("routable"), F.lit(UNKNOWN_PARTITION))
         .when(F.col("_known_key").isNull(), F.lit(UNKNOWN_RESOURCE)),
-    ).drop("_known_key").persist()
+    ).drop("_known_key")
+
+
+def refresh_and_notify(store: Store, batch: str, requests: DataFrame, tenants: Tenants, changed: list[str],
+                       serializer=nt.activity_stream_json) -> DataFrame:
+    """Bring the state up to date with some batches of changes, then publish one notification per rebuilt request.
+
+    ``requests`` holds ``seq, key, value, ts``, ``changed`` names the batches
+    of the change log that they come from.  A request is rebuilt when its key
+    is routable and the resource has change rows; the others go to the rejects
+    table as ``bad_key``, ``unknown_partition`` or ``unknown_resource``.
+    Notifications are written after the state, and only for requests whose
+    payload is valid.
+    """
+    for b in changed:
+        store.fold(b)
+    judged = judged_requests(store, msg.decode_messages(requests), tenants).persist()
     try:
-        rebuilt = judged.where(F.col("reason").isNull())
-        rebuild(store, rebuilt.select(F.col("key").alias("resource")))
-        failed = judged.where(F.col("reason").isNotNull()).withColumn("topic", F.lit(CACHE_REFRESH))
-        store.write_batch("rejects", batch, msg.rejects_table(failed.withColumn("accepted", F.lit(False)), "refresh"))
-        store.write_batch("notifications", batch, nt.notifications(rebuilt, "request_seq", serializer))
+        failed = judged.where(F.col("reason").isNotNull()).withColumns(
+            {"topic": F.lit(CACHE_REFRESH), "accepted": F.lit(False)})
+        store.write_once("rejects", batch, msg.rejects_table(failed, "refresh"))
+        store.write_once("notifications", batch, nt.notifications(
+            judged.where(F.col("reason").isNull()), "request_seq", serializer))
     finally:
         judged.unpersist()
-    return store.read_table("notifications").where(F.col("batch") == batch).drop("batch")
+    return store.read_batch("notifications", batch)
 
 
 def coalesced_requests(dirty: DataFrame, window_seconds: int) -> DataFrame:
@@ -145,34 +166,21 @@ def coalesced_requests(dirty: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def refresh(store: Store, batch: str, requests: DataFrame, tenants: Tenants) -> DataFrame:
-    """Rebuild the snapshots and metadata of the requested resources, ignoring payloads.
+    """Write the snapshots and metadata of the requested resources, ignoring payloads.
 
     A request is rebuilt when its key is routable and its resource has change
-    rows; only those resources' change rows are read.  Rejected requests go
+    rows; only those resources' folded quads are read.  Rejected requests go
     to the rejects table with their reason, rebuilt requests are forwarded
     unchanged to the ``refreshed`` table.  Returns the rebuilt snapshot rows.
     """
-    known = read_changes(store).select(F.col("resource").alias("_known_key")).distinct()
-    routed = with_route(requests, tenants, columns=())
-    judged = routed.join(known, routed["key"] == known["_known_key"], "left").withColumn(
-        "reason",
-        F.when(~has_partition(F.col("key")), F.lit(BAD_KEY))
-        .when(~F.col("routable"), F.lit(UNKNOWN_PARTITION))
-        .when(F.col("_known_key").isNull(), F.lit(UNKNOWN_RESOURCE)),
-    ).drop("_known_key").persist()
+    judged = judged_requests(store, requests, tenants).persist()
     try:
-        rebuilt = judged.where(F.col("reason").isNull())
-        gen = rebuild(store, rebuilt.select(F.col("key").alias("resource")))
         failed = judged.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
         store.write_batch("rejects", batch, msg.rejects_table(failed, "refresh"))
-        store.write_batch("refreshed", batch, rebuilt.select("topic", "seq", "key", "value", "ts"))
+        rebuilt = store.publish("refreshed", batch, judged.where(F.col("reason").isNull()).select(
+            "topic", "seq", "key", "value", "ts"))
     finally:
         judged.unpersist()
-    return store.spark.read.parquet(f"{store.path('snapshot')}/generation={gen}")
-
-
-def upsert(store: Store, batch: str, messages: DataFrame, tenants: Tenants) -> int:
-    """Merge one batch of change messages: append its change rows, then rebuild only the resources it touched."""
-    apply_changes(store, batch, messages, tenants)
-    touched = store.read_table("changes").where(F.col("batch") == batch).select("resource").distinct()
-    return rebuild(store, touched)
+    asked = rebuilt.select(F.col("key").alias("resource"))
+    store.write_batch("resources", batch, store.current_resources(asked))
+    return store.publish("snapshot", batch, store.current_snapshot(asked))

@@ -1,34 +1,33 @@
-"""The stored state of the service on plain Parquet: change log, snapshots, metadata, side tables.
+"""The stored state of the service on plain Parquet: change log, folded state, side tables.
 
 Layout under one root folder (on shared storage)::
 
-    changes/batch=<id>/          change rows, one folder per written batch
-    snapshot/generation=<n>/     snapshot rows of the resources rebuilt in generation n
-    resources/generation=<n>/    metadata rows of the same resources
-    manifest/                    one row per committed generation
+    changes/batch=<name>/     change rows
+    state/batch=<name>/       the latest change of each quad of each resource among those of one batch
+    versions/batch=<name>/    times at which resources' descriptions changed
+    known/batch=<name>/       resources that have change rows
+    merged/batch=<name>/      which parts of the state a merged part replaces
     rejects/, quarantine/, notifications/, dirty/, requests/   side tables, one folder per batch
 
-Every batch folder is written with ``overwrite``, so a retried batch replaces
-its own rows instead of repeating them.  A generation becomes visible only
-when its manifest row is written, after both of its tables; readers take,
-for each resource, its latest committed generation at or after the latest
-*base* generation.  Upserts write a generation holding only the resources a
-batch touched; compaction writes a base generation holding every resource,
-so readers see either the old or the new state of a resource, never a mix.
+The state is a log-structured merge: a batch adds a part that holds its own
+changes only, so its cost follows the batch, whatever has been stored before.
+Folding keeps the greatest change, so parts can be folded again in any order and
+more than once: readers fold all of them, and :meth:`Store.compact` replaces them
+by one.  A late or repeated part changes nothing that a later change decided.
+
+Folders are named after their batch.  :meth:`Store.write_batch` replaces what an
+earlier attempt wrote; :meth:`Store.write_once` leaves a complete folder alone, for
+tables that other queries read while they grow.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadcdc.operators import replay
 from quadcdc.session import run_folder
 
-MANIFEST_SCHEMA = "generation bigint, base boolean, committed_at timestamp"
-
 
 class Store:
     """Read and write the service's tables under ``root``."""
@@ -42,19 +41,27 @@ class Store:
         """A new store in a fresh folder under the session's checkpoint folder."""
         return cls(spark, run_folder(spark, name))
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def path(self, table: str, batch: str | None = None) -> str:
+        return f"{self.root}/{table}" if batch is None else f"{self.root}/{table}/batch={batch}"
 
     # --- batch-partitioned tables --------------------------------------------
 
     def write_batch(self, table: str, batch: str, df: DataFrame) -> None:
         """Write (or rewrite) one batch folder of an append-only table."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
+        df.write.mode("overwrite").parquet(self.path(table, batch))
+
+    def write_once(self, table: str, batch: str, df: DataFrame) -> None:
+        """Write one batch folder unless an earlier attempt completed it."""
+        if not self._exists(f"{self.path(table, batch)}/_SUCCESS"):
+            self.write_batch(table, batch, df)
 
     def publish(self, table: str, batch: str, df: DataFrame) -> DataFrame:
         """Write one batch of a table and return what a reader of that batch sees."""
         self.write_batch(table, batch, df)
-        return self.spark.read.parquet(f"{self.path(table)}/batch={batch}")
+        return self.read_batch(table, batch)
+
+    def read_batch(self, table: str, batch: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table, batch))
 
     def write_clustered(self, table: str, df: DataFrame, *keys: str) -> DataFrame:
         """Write a table clustered by ``keys``: range-partitioned and sorted, so each key's rows are
@@ -72,73 +79,61 @@ class Store:
         return self.spark.read.parquet(path)
 
     def batches(self, table: str) -> list[str]:
-        """Names of the batch folders written so far (a listing of the table's folder)."""
-        if not self._exists(self.path(table)):
-            return []
-        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .load(self.path(table)).select("batch").distinct().collect())
-        return [str(r["batch"]) for r in files]
+        """Names of the batches written so far (the names of folders, not their files)."""
+        fs, path = self._file_system(self.path(table))
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(n.removeprefix("batch=") for n in names if n.startswith("batch="))
+
+    def _file_system(self, path: str):
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop_path
 
     def _exists(self, path: str) -> bool:
-        """Whether anything was written at ``path`` (a failed read of a missing path says no)."""
-        try:
-            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").limit(0)
-            return True
-        except AnalysisException:
-            return False
-
-    # --- generations ---------------------------------------------------------
-
-    def committed(self) -> list[tuple[int, bool]]:
-        """Committed generations and whether each is a base (the manifest is tiny)."""
-        if not self._exists(self.path("manifest")):
-            return []
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path("manifest")).collect()
-        return sorted((r["generation"], r["base"]) for r in rows)
-
-    def next_generation(self) -> int:
-        gens = self.committed()
-        return (gens[-1][0] + 1) if gens else 0
-
-    def write_generation(self, snapshot: DataFrame, resources: DataFrame, base: bool = False,
-                         generation: int | None = None) -> int:
-        """Write snapshot rows and metadata rows of a set of resources as one generation."""
-        gen = self.next_generation() if generation is None else generation
-        snapshot.write.mode("overwrite").parquet(f"{self.path('snapshot')}/generation={gen}")
-        resources.write.mode("overwrite").parquet(f"{self.path('resources')}/generation={gen}")
-        marker = self.spark.createDataFrame(
-            [(gen, base, None)], MANIFEST_SCHEMA).withColumn("committed_at", F.current_timestamp())
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path('manifest')}/g={gen}-{int(time.time() * 1000)}")
-        return gen
-
-    def _visible(self) -> list[int]:
-        gens = self.committed()
-        bases = [g for g, b in gens if b]
-        start = max(bases) if bases else 0
-        return sorted({g for g, _ in gens if g >= start})
-
-    def _read_generations(self, table: str, gens: list[int]) -> DataFrame:
-        paths = [f"{self.path(table)}/generation={g}" for g in gens]
-        return self.spark.read.option("basePath", self.path(table)).parquet(*paths)
-
-    def current_resources(self) -> DataFrame:
-        """Each resource's metadata row from its latest committed generation."""
-        gens = self._visible()
-        res = self._read_generations("resources", gens)
-        if len(gens) == 1:
-            return res
-        latest = res.groupBy("resource").agg(F.max("generation").alias("generation"))
-        return res.join(latest, ["resource", "generation"], "left_semi")
-
-    def current_snapshot(self) -> DataFrame:
-        """Each resource's snapshot rows from its latest committed generation; a single one is read as it is."""
-        gens = self._visible()
-        if len(gens) == 1:
-            return self._read_generations("snapshot", gens)
-        res = self._read_generations("resources", gens)
-        latest = res.groupBy("resource").agg(F.max("generation").alias("generation"))
-        snap = self._read_generations("snapshot", gens)
-        return snap.join(latest, ["resource", "generation"], "left_semi")
-
-    def generation_count(self) -> int:
-        return len(self._visible())
+        fs, path = self._file_system(path)
+        return fs.exists(path)
+
+    # --- folded state --------------------------------------------------------
+
+    def fold(self, batch: str) -> None:
+        """Add one batch of the change log to the state: only that batch is read."""
+        changes = self.read_batch("changes", batch)
+        self.write_once("versions", batch, replay.description_times(changes))
+        self.write_once("state", batch, replay.folded(changes))
+
+    def compact(self) -> None:
+        """Fold all parts of the state into one; readers use it once the list of what it replaces is written."""
+        parts = self._parts()
+        name = f"merged-{len(self.batches('merged')):06d}"
+        self.write_batch("state", name, replay.folded_again(self._states(parts)))
+        self.write_batch("merged", name, self.spark.createDataFrame([(p,) for p in parts], "part string"))
+
+    def _parts(self) -> list[str]:
+        """The parts of the state that no merged part replaces."""
+        merged = self.batches("merged")
+        replaced = {r["part"] for r in self.read_table("merged", "part string").select("part").collect()} if merged else set()
+        return [b for b in self.batches("state") if b not in replaced and (b in merged or not b.startswith("merged-"))]
+
+    def _states(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], replay.STATE_SCHEMA)
+        return self.spark.read.schema(replay.STATE_SCHEMA).parquet(*[self.path("state", p) for p in parts])
+
+    def part_count(self) -> int:
+        return len(self._parts())
+
+    def current_quads(self, resources: DataFrame | None = None) -> DataFrame:
+        """The latest change of each quad, of some resources or of all, as :func:`quadcdc.operators.replay.quad_state`."""
+        states = self._states(self._parts())
+        if resources is not None:
+            states = states.join(resources.select("resource").distinct(), "resource", "left_semi")
+        return replay.state_of(replay.folded_again(states))
+
+    def current_snapshot(self, resources: DataFrame | None = None) -> DataFrame:
+        """The live quads of each resource and its ``dcterms:modified`` quad."""
+        quads = self.current_quads(resources)
+        return replay.snapshot(quads, replay.modified(quads))
+
+    def current_resources(self, resources: DataFrame | None = None) -> DataFrame:
+        """The metadata of each resource."""
+        times = self.read_table("versions", "resource string, tx_ts timestamp")
+        return replay.metadata(self.current_quads(resources), times)

@@ -7,6 +7,7 @@ streaming query over the same folder see the same columns and types.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +26,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_topic_table(spark: SparkSession, path: str, topics=ALL_TOPICS, stream: bool = False,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read keyed text messages stored as Parquet, as a table or as a stream.
+@dataclass(frozen=True)
+class TopicSource:
+    """Where the topics are read from: a Spark format with its options.
 
-    Rows whose topic is in ``topics`` are returned unchanged (redeliveries,
-    null keys and values, white space and CR characters included), with the
-    columns ``topic, key, value, ts, seq``.
+    File formats hold the columns of ``MESSAGE_SCHEMA`` under ``path``; the
+    format ``kafka`` takes the brokers from its options.  Whatever the format,
+    rows come back unchanged (redeliveries, null keys and values, white space
+    and CR characters included), with the columns ``topic, key, value, ts, seq``.
     """
-    if stream:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if max_files_per_trigger:
+
+    path: str | None = None
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, topics=ALL_TOPICS, stream: bool = False,
+             max_files_per_trigger: int | None = None) -> DataFrame:
+        """The named topics as a table or as a stream; all topics for ``None``."""
+        if self.format == "kafka":
+            return read_kafka_topics(spark, topics or ALL_TOPICS, stream, self.options)
+        reader = (spark.readStream if stream else spark.read).format(self.format).schema(MESSAGE_SCHEMA).options(**self.options)
+        if stream and max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(stream_path(path))
-    else:
-        df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    if topics is not None:
-        df = df.where(F.col("topic").isin(list(topics)))
-    return df.select(*MESSAGE_COLUMNS)
+        df = reader.load(stream_path(self.path) if stream else self.path)
+        if topics is not None:
+            df = df.where(F.col("topic").isin(list(topics)))
+        return df.select(*MESSAGE_COLUMNS)
 
 
 def stream_path(path: str) -> str:
@@ -57,8 +66,7 @@ def stream_path(path: str) -> str:
     return f"{head}/{{{tail}}}"
 
 
-def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics=ALL_TOPICS,
-                      stream: bool = True, options: dict | None = None) -> DataFrame:
+def read_kafka_topics(spark: SparkSession, topics, stream: bool, options: dict[str, str]) -> DataFrame:
     """Read the same message schema from Kafka topics (needs the Kafka connector on the classpath).
 
     Keys and values are decoded as UTF-8 text; the partition offset becomes
@@ -66,12 +74,7 @@ def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics=ALL_TO
     sequence carried in a header for exactly-once replays.
     """
     reader = spark.readStream if stream else spark.read
-    reader = (reader.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", ",".join(topics)))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    raw = reader.load()
+    raw = reader.format("kafka").options(**options).option("subscribe", ",".join(topics)).load()
     return raw.select(
         F.col("topic"),
         F.col("key").cast("string").alias("key"),
@@ -84,7 +87,7 @@ def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics=ALL_TO
 def read_messages(spark: SparkSession, data_dir: str, topics=ALL_TOPICS, stream: bool = False,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``topic_messages`` table of a data folder."""
-    return read_topic_table(spark, table_path(data_dir, "topic_messages"), topics, stream, max_files_per_trigger)
+    return TopicSource(table_path(data_dir, "topic_messages")).read(spark, topics, stream, max_files_per_trigger)
 
 
 def read_journals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,15 @@ bounded by the messages within the lateness horizon.  Redelivered copies (same
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+PANE_SCHEMA = "key string, seq bigint, value string, ts timestamp, deliveries bigint, opened_at timestamp, fired_at timestamp"
 
 
 def coalesce_windows(stream: DataFrame, window_seconds: int = 1, lateness_seconds: int = 0) -> DataFrame:
@@ -39,6 +45,46 @@ def coalesce_windows(stream: DataFrame, window_seconds: int = 1, lateness_second
     )
 
 
+def coalesce_panes(stream: DataFrame, delay_seconds: float) -> DataFrame:
+    """One row per key and pane, in :data:`PANE_SCHEMA`: the earliest message and the number of deliveries.
+
+    A pane opens with its key's first message and fires ``delay_seconds`` of
+    processing time later; the next message opens a new one.  State is one
+    small row per open pane.
+    """
+    columns = ["key", "seq", "value", "ts", "deliveries", "opened_at", "fired_at"]
+    wait = max(int(delay_seconds * 1000), 1)
+
+    def pane(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        opened = state.get if state.exists else None  # ts, seq, value, deliveries, opened
+        if opened and now >= opened[4] + wait:
+            ts, seq, value, deliveries, since = opened
+            yield pd.DataFrame([(key[0], seq, value, ts, deliveries, since, now)], columns=columns)
+            opened = None
+        if state.hasTimedOut:
+            if opened:  # the timer may run a little early
+                state.setTimeoutDuration(max(opened[4] + wait - now, 1))
+            else:
+                state.remove()
+            return
+        ts, seq, value, deliveries, since = opened or (None, None, None, 0, now)
+        for rows in batches:
+            first = rows.sort_values(["ts", "seq"]).iloc[0]
+            deliveries += len(rows)
+            if ts is None or (first["ts"], first["seq"]) < (ts, seq):
+                ts, seq, value = int(first["ts"]), int(first["seq"]), first["value"]
+        state.update((ts, seq, value, deliveries, since))
+        state.setTimeoutDuration(max(since + wait - now, 1))
+
+    rows = stream.where(F.col("key").isNotNull()).select("key", "seq", "value", F.unix_micros("ts").alias("ts"))
+    panes = rows.groupBy("key").applyInPandasWithState(
+        pane, "key string, seq bigint, value string, ts bigint, deliveries bigint, opened_at bigint, fired_at bigint",
+        "ts bigint, seq bigint, value string, deliveries bigint, opened bigint", "append", GroupStateTimeout.ProcessingTimeTimeout)
+    return panes.withColumns({"ts": F.timestamp_micros("ts"), "opened_at": F.timestamp_millis("opened_at"),
+                              "fired_at": F.timestamp_millis("fired_at")})
+
+
 def start_coalescing(stream: DataFrame, path: str, checkpoint: str, window_seconds: int = 1,
                      lateness_seconds: int = 0, processing_seconds: int | None = None) -> StreamingQuery:
     """Publish closed windows to a Parquet folder (append mode, exactly once per window)."""

@@ -262,7 +262,6 @@ class Model:
         for j in self.journals:
             if j["resource"] is None:
                 quarantine.append((j["journal_path"], None, "no_resource"))
-                continue
             lines = re.split(r"\r?\n", j["body"])
             headers, tx = [], None
             txs = []
@@ -306,6 +305,8 @@ class Model:
                 if reason:
                     quarantine.append((j["journal_path"], tx["tx_line"], reason))
                     continue
+                if j["resource"] is None:
+                    continue
                 seen = set()
                 for pos, op, q in changes:
                     if (op, q) in seen:

@@ -8,6 +8,9 @@ import pytest
 
 from quadcdc import jobs
 from quadcdc.operators.routing import SettingsError
+from quadcdc.plans import changelog as cl
+from quadcdc.plans import service as svc
+from quadcdc.plans.store import Store
 from tests.conftest import at, rows
 
 R = "repo:herbarium/sheet-12"
@@ -170,8 +173,8 @@ def test_journal_quarantine_reasons(spark, tables):
     ])
     folder = tables(journals=[("/j", R, body), ("/orphan", None, body)])
     got = rows(jobs.journal_quarantine(spark, folder))
-    assert got == {("/j", 2, "aborted"), ("/j", 6, "bad_header"), ("/j", 9, "bad_header"),
-                   ("/j", 13, "bad_line"), ("/j", 24, "unterminated"), ("/orphan", None, "no_resource")}
+    defects = [(2, "aborted"), (6, "bad_header"), (9, "bad_header"), (13, "bad_line"), (24, "unterminated")]
+    assert got == {(path, *d) for path in ("/j", "/orphan") for d in defects} | {("/orphan", None, "no_resource")}
     imported = rows(jobs.import_patches(spark, folder), "pos", "op", "object")
     assert imported == {(19, "A", f"{R}/5")}
 
@@ -220,6 +223,32 @@ def test_notifications_need_a_valid_payload(spark, tables):
     assert again == {k: v.value for k, v in got.items()}
 
 
+def test_custom_events_drop_messages_without_quads(spark, tables):
+    folder = tables(messages=[(1, "containment-add", R, CONTAINER, at(0)), (2, "cache-refresh", R, "", at(1)),
+                              (3, "containment-add", R, TRUNCATED, at(2))])
+    got = rows(jobs.custom_event_format(spark, folder), "key", "source_seq", "value")
+    assert got == {(R, 1, "https://plants.example/herbarium/sheet-12 1")}
+
+
+def test_merged_state_keeps_what_later_changes_decided(spark, tables):
+    """A deletion stays in force after merging, also against an older addition that arrives late."""
+    def messages(*rows):
+        inputs = cl.open_inputs(spark, tables(messages=rows))
+        return inputs.messages(), inputs.tenants
+
+    store = Store.create(spark, "merge")
+    svc.upsert(store, "a", *messages((1, "containment-add", R, child(1), at(1)), (2, "containment-add", R, child(2), at(1))))
+    svc.upsert(store, "b", *messages((3, "containment-delete", R, child(1), at(5))))
+    before = rows(store.current_snapshot())
+    store.compact()
+    assert store.part_count() == 1 and rows(store.current_snapshot()) == before
+    svc.upsert(store, "late", *messages((4, "containment-add", R, child(1), at(3))))
+    assert store.part_count() == 2 and rows(store.current_snapshot()) == before
+    store.compact()
+    assert store.part_count() == 1 and rows(store.current_snapshot()) == before
+    assert [r.modified for r in store.current_resources().collect()] == [at(5).replace(tzinfo=None)]
+
+
 def test_tumbling_windows_split_at_boundaries(spark, tables):
     folder = tables(messages=[
         (1, "containment-add", R, child(1), at(0.5)),

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quadcdc import jobs
+from quadcdc.operators import replay
 from quadcdc.plans import changelog as cl
+from quadcdc.plans import service as svc
 from quadcdc.plans.store import Store
-from quadcdc.sources.tables import MESSAGE_SCHEMA
+from quadcdc.sources.sinks import TopicSink
+from quadcdc.sources.tables import MESSAGE_SCHEMA, TopicSource
 from quadcdc.streaming import service as stream
-from quadcdc.streaming.windows import start_coalescing
+from quadcdc.streaming.windows import PANE_SCHEMA, start_coalescing
 from tests.conftest import MESSAGE_TYPE, at, rows
 from tests.model import CONTAINMENT
 
@@ -51,11 +55,10 @@ def test_members_stream_in_many_batches(spark, small_dir, tmp_path):
     inputs = cl.open_inputs(spark, folder)
     members = Store.create(spark, "members-test")
     stream.start_members(inputs, members, max_files_per_trigger=1).awaitTermination()
-    got = rows(members.current_snapshot().select("resource", "subject", "predicate", "object", "object_kind",
-                                                   "datatype", "lang", "graph"))
+    got = rows(replay.live_quads(members.current_quads()).drop("partition"))
     want = rows(jobs.current_members(spark, small_dir).drop("partition"))
     assert got == want
-    assert members.generation_count() == 5
+    assert members.part_count() == 5
 
 
 def test_read_and_write_messages_keep_every_row(spark, small_dir):
@@ -82,7 +85,7 @@ def test_service_notifies_once_per_key_and_window(spark, tables, seconds, notifi
     assert store.current_snapshot().count() == 7
 
 
-def test_event_time_refresh_keeps_direct_requests_and_one_generation_per_batch(spark, tables):
+def test_event_time_refresh_keeps_direct_requests_and_folds_each_batch_once(spark, tables):
     key = "repo:herbarium/ferns"
     messages = changes_every_ten_seconds(key, 6) + [(90, "cache-refresh", key, "", at(0))]
     inputs = cl.open_inputs(spark, tables(messages))
@@ -91,8 +94,7 @@ def test_event_time_refresh_keeps_direct_requests_and_one_generation_per_batch(s
     stream.start_refresh_event_time(inputs, store, window_seconds=1).awaitTermination()
     sent = store.read_table("notifications")
     assert sent.count() == 6  # the last window stays open; the direct request comes beside the five closed ones
-    generations = [g for g, _ in store.committed()]
-    assert generations == list(range(len(generations)))
+    assert store.batches("state") == store.batches("changes")
     assert store.current_snapshot().count() == 7
 
 
@@ -139,3 +141,97 @@ def test_event_time_windows_drop_rows_of_closed_windows(spark, tmp_path):
     got = {(r.key, r.seq, r.messages) for r in spark.read.parquet(out).collect()}
     assert got == {("a", 1, 2), ("b", 3, 1), ("c", 4, 1)}
     assert dropped >= 1
+
+
+def test_both_queries_run_at_once_and_survive_a_stop(spark, small_dir, tmp_path):
+    folder = split_messages(small_dir, tmp_path / "live", 4)
+    inputs = cl.open_inputs(spark, folder)
+    store = Store.create(spark, "live")
+    svc.import_and_fold(store, inputs.journals())
+    queries = [stream.start_refresh(inputs, store, processing_seconds=0),
+               stream.start_ingest(inputs, store, processing_seconds=0, max_files_per_trigger=1)]
+    while len(store.batches("state")) < 2:  # the refresh query folds what the other one has announced
+        assert all(q.isActive for q in queries)
+        time.sleep(0.1)
+    for q in queries:
+        q.stop()
+    stream.run_service(inputs, store, max_files_per_trigger=1)
+    assert rows(jobs._snapshot_columns(store.current_snapshot())) == rows(jobs.backfill_resources(spark, small_dir))
+    sent = store.read_table("notifications")
+    assert sent.count() == sent.select("request_seq", "batch").distinct().count() > 0
+    assert sent.select("request_seq", "value").distinct().count() == sent.select("request_seq").distinct().count()
+
+
+def test_a_new_checkpoint_overwrites_no_changes(spark, tables):
+    first, second = (changes_every_ten_seconds(f"repo:herbarium/{name}", 3) for name in ("ferns", "mosses"))
+    store = Store.create(spark, "checkpoints")
+    for name, messages in (("ingest", first), ("ingest", second)):
+        stream.start_ingest(cl.open_inputs(spark, tables([(m[0] + 10 * (messages is second), *m[1:]) for m in messages])),
+                            Store(spark, store.root), name).awaitTermination()
+        os.rename(store.path("_checkpoints"), store.path(f"_old-{len(store.batches('changes'))}"))
+    assert store.read_table("changes").count() == 6 and len(store.batches("changes")) == 2
+
+
+def test_topics_come_from_any_file_format_and_go_to_any(spark, small_dir, tmp_path):
+    want = rows(cl.open_inputs(spark, small_dir).messages())
+    for kind, options in (("parquet", {}), ("json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})):
+        path = str(tmp_path / kind)
+        spark.read.parquet(f"{small_dir}/topic_messages.parquet").write.format(kind).options(**options).save(path)
+        inputs = cl.open_inputs(spark, small_dir, TopicSource(path, kind, options))
+        assert rows(inputs.messages()) == want
+        out = str(tmp_path / f"sent-{kind}")
+        store = stream.run_service(inputs, Store.create(spark, kind), sink=TopicSink(out, kind))
+        assert rows(jobs._snapshot_columns(store.current_snapshot())) == rows(jobs.backfill_resources(spark, small_dir))
+        sent = spark.read.format(kind).load(out)
+        assert sent.count() == sent.select("record_id").distinct().count() == store.read_table("notifications").count()
+
+
+def test_a_retried_refresh_sends_nothing_twice(spark, tables):
+    key = "repo:herbarium/ferns"
+    inputs = cl.open_inputs(spark, tables(changes_every_ten_seconds(key, 3)))
+    store = Store.create(spark, "retry")
+    dirty = svc.apply_changes(store, "a", inputs.messages(), inputs.tenants)
+    requests = svc.coalesced_requests(dirty, 1)
+    sent = [rows(svc.refresh_and_notify(store, "r", requests, inputs.tenants, ["a"])) for _ in range(2)]
+    assert sent[0] == sent[1] == rows(store.read_table("notifications").drop("batch")) and len(sent[0]) == 3
+
+
+def test_panes_fire_after_their_delay(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+
+    def arrive(i, *messages):
+        recs = [dict(seq=seq, topic="containment-add", key=key, value=None, ts=at(second)) for seq, key, second in messages]
+        pq.write_table(pa.Table.from_pylist(recs, schema=MESSAGE_TYPE), src / f"part-{i}.parquet")
+
+    arrive(0, (2, "a", 5), (1, "a", 5), (3, "b", 1))
+    store = Store.create(spark, "panes")
+    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(src))
+    query = stream.start_panes(source, store, delay_seconds=4)
+
+    def fired(n):
+        deadline = time.monotonic() + 60
+        while time.monotonic() < deadline:
+            found = rows(spark.read.schema(PANE_SCHEMA).parquet(store.path("requests"))) if os.path.exists(store.path("requests")) else ()
+            if len(found) >= n:
+                return found
+            time.sleep(0.2)
+        raise AssertionError(query.lastProgress)
+
+    first = fired(2)
+    arrive(1, (4, "a", 0))
+    third, = fired(3) - first
+    query.stop()
+    assert {(r[0], r[1], r[4]) for r in first} == {("a", 1, 2), ("b", 3, 1)} and third[:2] == ("a", 4)
+    assert all(r[6] - r[5] >= dt.timedelta(seconds=4) for r in [*first, third])
+
+
+def test_panes_of_the_dirty_stream(spark, small_dir):
+    got = jobs.coalesce_triggered(spark, small_dir).collect()
+    accepted = jobs.union_changes(spark, small_dir)
+    assert {r.key for r in got} == {r.key for r in accepted.select("key").distinct().collect()}
+    assert sum(r.deliveries for r in got) == accepted.count()
+
+
+def test_members_stream_equals_the_batch_answer(spark, small_dir):
+    assert rows(jobs.stream_current_members(spark, small_dir)) == rows(jobs.current_members(spark, small_dir))
