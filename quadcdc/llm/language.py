@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadcdc.llm.common import written
@@ -97,43 +97,64 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centers[sizes >= min(LEAST_SHARE * len(rows), sizes.max())]
 
 
-def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
-    """A model from rows of ``doc_id, text, lang``; rows without a language or a letter don't count.
+def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``lang, counts``: n-gram counts of up to ``per_language`` different texts of each language.
 
-    Up to ``per_language`` different documents of each language, those with the
-    smallest hashes of id and text, are read as whole texts.  No usable row
-    gives a model that rejects every text.
+    The texts with the smallest hashes of id and text are taken.
     """
     known = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     known = known.withColumn("place", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("place").alias("n")).collect()}
-    if not sizes:
-        return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), (UNDETERMINED,), 2.0)
-
-    def below(limits: dict[str, float]) -> Column:
-        return F.col("place") <= F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
-
     # Sizes are estimates, so somewhat more than needed is set aside first.
-    ample = {lang: (1.5 * per_language + 30) / max(n, 1) for lang, n in sizes.items()}
-    near = written(known.where(below(ample)).dropDuplicates(["lang", "place"]), "language-sample")
-    places: dict[str, list[float]] = {}
-    for r in near.select("lang", "place").collect():
-        places.setdefault(r["lang"], []).append(r["place"])
-    last = {lang: sorted(p)[:per_language][-1] for lang, p in places.items()}
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("place").alias("n")).collect()
+    ample = F.lit(0.0)
+    for r in sizes:
+        ample = F.when(F.col("lang") == r["lang"], (1.5 * per_language + 30) / max(r["n"], 1)).otherwise(ample)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: np.minimum(ngram_counts(t), 65_535).astype("<u2").tobytes())
 
-    rows = near.where(below(last)).select("lang", packed("text").alias("counts")).orderBy("lang", "counts").collect()
-    counts = np.stack([np.frombuffer(r["counts"], "<u2") for r in rows]).astype(np.float32)
-    names = np.array([r["lang"] for r in rows])
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.01
-    vectors = _unit(np.log1p(counts) * idf)
-    found = {lang: _cluster(vectors[names == lang], centroids) for lang in sorted(set(names))}
-    centers = np.vstack(list(found.values())).astype(np.float32)
-    typical = np.quantile(closeness(counts, (vectors @ centers.T).max(1)), 0.01)
-    return LanguageModel(idf, centers, tuple(lang for lang, c in found.items() for _ in c), float(typical) * REJECT_BELOW)
+    near = written(known.where(F.col("place") <= ample).dropDuplicates(["lang", "place"]).select(
+        "lang", "place", packed("text").alias("counts")), "language-sample")
+    nearest = Window.partitionBy("lang").orderBy("place")
+    return near.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= per_language).select("lang", "counts")
+
+
+def _rows(counts: pd.Series) -> np.ndarray:
+    return np.stack([np.frombuffer(c, "<u2") for c in counts]).astype(np.float32)
+
+
+def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
+    """A model from rows of ``doc_id, text, lang``; rows without a language or a letter don't count.
+
+    Each language is clustered in a task of its own, from up to
+    ``per_language`` whole texts; the driver sees the centroids alone.  No usable
+    row gives a model that rejects every text.
+    """
+    sample = training_sample(labelled, per_language)
+
+    def held(own: pd.DataFrame) -> pd.DataFrame:
+        texts = (_rows(own["counts"]) > 0).sum(0).astype("<i4").tobytes()
+        return pd.DataFrame({"n": [len(own)], "texts": [texts]})
+
+    sizes = sample.groupBy("lang").applyInPandas(held, "n int, texts binary").collect()
+    if not sizes:
+        return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), (UNDETERMINED,), 2.0)
+    texts = sum(np.frombuffer(r["texts"], "<i4").astype(np.int64) for r in sizes)
+    idf = np.log((1 + sum(r["n"] for r in sizes)) / (1 + texts)).astype(np.float32) + np.float32(0.01)
+
+    def clustered(own: pd.DataFrame) -> pd.DataFrame:
+        counts = _rows(own.sort_values("counts")["counts"])
+        vectors = _unit(np.log1p(counts) * idf)
+        centers = _cluster(vectors, centroids).astype("<f4")
+        near = closeness(counts, (vectors @ centers.T).max(1)).astype("<f4")
+        return pd.DataFrame({"lang": [own["lang"].iloc[0]], "centers": [centers.tobytes()], "near": [near.tobytes()]})
+
+    found = sample.groupBy("lang").applyInPandas(clustered, "lang string, centers binary, near binary").orderBy("lang").collect()
+    centers = [np.frombuffer(r["centers"], "<f4").reshape(-1, DIMENSIONS) for r in found]
+    typical = np.quantile(np.concatenate([np.frombuffer(r["near"], "<f4") for r in found]), 0.01)
+    names = tuple(r["lang"] for r, own in zip(found, centers, strict=True) for _ in own)
+    return LanguageModel(idf, np.vstack(centers), names, float(typical) * REJECT_BELOW)
 
 
 def predict(text: Column, model: LanguageModel) -> Column:

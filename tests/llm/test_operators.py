@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -21,7 +22,7 @@ from quadcdc.session import run_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, hash string"
 TEXTS = [None, "", "  ", "One two  three\n\nfour.", "x " * 9000, "漢字 é́ 😀 <|endoftext|> it's", "One two  three\n\nfour.",
-         "unsplit" * 3000]
+         "unsplit" * 3000, "CUMHURİYETİ, İ. İİ!\nİSTANBUL'DA Aİ? ǅ, ŉ. ẞ!", "unsplit" * 9000, "Not so short, İ. " * 4000]
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +55,21 @@ def test_encoding_in_halves_equals_encoding_at_once(spark, documents):
     r = random.Random(1)
     for letters in ("ab", "thereandoié", "漢字仮名", "'s1!a"):
         text = "".join(r.choices(letters, k=20_000))
-        assert bpe.encode_unsplit(words.load_tokenizer(path), text) == ids_of(path, text)
+        assert bpe.encode_in_halves(words.load_tokenizer(path), text) == ids_of(path, text)
     got = {(r.doc_id, r.ids_sha256) for r in bpe.encode_and_decode(documents, path).collect()}
     assert got == {(r.doc_id, hashlib.sha256(np.array(ids_of(path, r.text), "<u4").tobytes()).hexdigest())
                    for r in documents.collect()}
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_texts_get_the_ids_of_the_tokenizer(name):
+    r = random.Random(8)
+    signs = ["İ", "ß", "é", "é", "ı", "A", "b", "9", ".", ",", "'", " ", "  ", "\n", "漢", "א", "ا", "\u0307", "😀", "ŉ", "ǅ", "ﬁ", "²"]
+    texts = ["".join(r.choices(signs, k=r.randrange(1, 40))) for _ in range(20_000)]
+    coded = words.WordEncoder(tokenizer(name)).encode(texts)
+    assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [ids_of(tokenizer(name), t) for t in texts]
+
+
 def test_personal_data(spark):
     text = "Write to an.other@mail.example.org or +1 (555) 010-9999 from 10.20.30.40, not 10.20.30.400."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "nothing here")], "doc_id long, text string")
@@ -71,6 +81,15 @@ def test_personal_data(spark):
     assert masked[0].startswith("Write to [EMAIL] or [PHONE] from [IP]") and masked[1:] == [None, "nothing here"]
 
 
+def test_long_runs_take_little_time():
+    """A million digits, and a page with 100,000 end tags that close nothing."""
+    started = time.process_time()
+    assert personal_data.certain_spans("7" * 1_000_000 + " 10.20.30.40") == [(1_000_001, 1, 1_000_012)]
+    page = "<div>" * 3000 + "<b>" * 20_000 + "</i></section>" * 50_000 + "text"
+    assert [text for _, text in html_text.parse(page)[1]] == ["text"]
+    assert time.process_time() - started < 20
+
+
 def test_main_text_of_unseen_pages():
     model = html_text.train(labelled_pages())
     right = total = 0
@@ -174,13 +193,11 @@ def test_texts_in_an_unlearned_language_are_rejected(spark):
     assert {tuple(x) for x in got} == {("xx", False), ("yy", False), ("zz", True)}
 
 
-def test_training_texts_are_bounded_under_null_and_equal_ids(spark, monkeypatch):
-    sizes = []
-    monkeypatch.setattr(language, "_cluster", lambda rows, k: sizes.append(len(rows)) or rows[:1])
+def test_training_texts_are_bounded_under_null_and_equal_ids(spark):
     rows = [(None if i % 3 else 7, f"text {'abcdefgh'[i % 8]} {i}", "xx" if i % 4 else "yy") for i in range(2000)]
     rows += [(None, "the same text", "zz")] * 500
-    language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
-    assert sizes == [20, 20, 1]
+    sample = language.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert {tuple(r) for r in sample.groupBy("lang").count().collect()} == {("xx", 20), ("yy", 20), ("zz", 1)}
 
 
 def test_vectors(spark):
