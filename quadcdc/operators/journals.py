@@ -2,19 +2,20 @@
 
 A journal body is a list of transactions: ``H modified "<instant>" .``
 headers, ``TX .``, ``A``/``D`` change lines and ``TC .`` (commit) or ``TA .``
-(abort).  Import explodes each body into lines and finds transaction
-boundaries with running window aggregates over one journal's lines; the
-lines of a journal share one partition, so after the single shuffle by
-``journal_path`` every further window and aggregate reuses that partitioning.
+(abort).  Import splits each body into lines and cuts the transactions out of
+them inside the journal's own row: only markers decide where one begins and
+ends.  Nothing is shuffled, so importing costs one pass over the journals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadcdc.functions.keys import partition_of
-from quadcdc.functions.nquads import built, encode_quad, groups_ok, quad_from_groups, split_statement
+from quadcdc.functions.nquads import (
+    built, encode_quad, first_occurrences, groups_ok, quad_from_groups, split_statement, stage,
+)
 from quadcdc.functions.timefmt import instant_literal, parse_instant
 from quadcdc.vocab import QUAD_COLUMNS, XSD_DATETIMESTAMP
 
@@ -25,67 +26,75 @@ _HEADER_MODIFIED = r"(?d)^[ \t]*+H[ \t]++modified[ \t]++\"([^\"]*)\"(?:\^\^<[^>]
 _CHANGE_PREFIX = r"(?d)^[ \t]*+([AD])[ \t]++"
 _BLANK = r"(?d)^[ \t]*+$"
 
-def journal_lines(journals: DataFrame) -> DataFrame:
-    """One row per line of every journal: ``journal_path, resource, pos`` (1-based) and ``line``.
+def _with_previous(markers: Column) -> Column:
+    """Each transaction marker with ``open``: whether a transaction is open before it.
 
-    CRLF counts as one line end.
+    Whatever a marker finds, a transaction is open after TX and closed after
+    TC or TA, so the marker before tells.
     """
-    return journals.select(
-        "journal_path", "resource",
-        F.posexplode(F.split(F.col("body"), JOURNAL_LINE_END)).alias("_i", "line"),
-    ).select("journal_path", "resource", (F.col("_i") + 1).alias("pos"), "line")
+    nothing = F.array(F.lit(None).cast("struct<pos: int, marker: string>"))
+    pairs = F.zip_with(markers, F.concat(nothing, markers), lambda m, before: F.struct(
+        m["pos"].alias("pos"), m["marker"].alias("marker"),
+        F.coalesce(before["marker"] == "TX", F.lit(False)).alias("open")))
+    return F.filter(pairs, lambda m: m["pos"].isNotNull())
 
 
-def classify_lines(journals: DataFrame) -> DataFrame:
-    """Every journal line with its transaction (``seg``), the transaction's TX line, end, header and defects.
+def _between(lines: Column, first: Column, end: Column) -> Column:
+    """The lines from number ``first`` up to, but without, number ``end``."""
+    return F.slice(lines, first, end - first)
 
-    Import and quarantine are both read off this table, so a job that needs
-    both can compute it once.
+
+def journal_transactions(journals: DataFrame) -> DataFrame:
+    """One row per transaction of every journal: ``journal_path, resource, tx_line, tx_ts, reason, changes``.
+
+    ``tx_line`` is the 1-based number of the TX line (CRLF counts as one line
+    end) and ``reason`` says why the transaction can't be imported, or is null.
+    ``changes`` holds its non-blank lines with ``pos``, ``op`` and the matched
+    ``groups`` of the statement; they are matched only where the transaction
+    was committed under a valid header.  Everything is cut out of the body
+    inside its row, so no line is shuffled.  Import and quarantine are both read
+    off this table.
     """
-    lines = journal_lines(journals)
-    marker = F.regexp_extract(F.col("line"), _MARKER, 1)
-    op = F.regexp_extract(F.col("line"), _CHANGE_PREFIX, 1)
-    lines = lines.select(
-        "journal_path", "resource", "pos",
-        marker.alias("marker"),
-        F.when(F.col("line").rlike(_HEADER_MODIFIED), F.regexp_extract(F.col("line"), _HEADER_MODIFIED, 1)).alias("header"),
-        F.col("line").rlike(_BLANK).alias("blank"),
-        F.when(op != "", op).alias("op"),
-        F.when(op != "", split_statement(F.regexp_replace(F.col("line"), _CHANGE_PREFIX, ""))).alias("groups"),
-    )
-    by_line = Window.partitionBy("journal_path").orderBy("pos")
-    running = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_line.rowsBetween(Window.unboundedPreceding, -1)
-    # Whatever a marker finds, a transaction is open after TX and closed after TC or TA.
-    is_tx, is_end = F.col("marker") == "TX", F.col("marker").isin("TC", "TA")
-    lines = lines.withColumn("_open", F.coalesce(
-        F.last(F.when(is_tx | is_end, is_tx), ignorenulls=True).over(before), F.lit(False)))
-    lines = lines.withColumn("_tx_no", F.sum((is_tx & ~F.col("_open")).cast("int")).over(running))
-    inside = F.col("_open") | is_tx
-    # Lines between two transactions (headers) belong to the next transaction.
-    lines = lines.withColumns({
-        "inside": inside,
-        "seg": F.when(inside, F.col("_tx_no")).otherwise(F.col("_tx_no") + 1),
-    }).drop("_tx_no")
-    seg = Window.partitionBy("journal_path", "seg").orderBy("pos").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    content = F.col("_open") & ~is_end & ~F.col("blank")  # a TX in an open transaction is no valid change
-    bad_line = content & (F.col("op").isNull() | ~groups_ok(F.col("groups")))
-    return lines.withColumns({
-        "tx_line": F.max(F.when(is_tx & ~F.col("_open"), F.col("pos"))).over(seg),
-        "ended": F.max(F.when(F.col("_open") & is_end, F.when(F.col("marker") == "TC", 1).otherwise(2))).over(seg),
-        "header_text": F.last(F.when(~F.col("inside"), F.col("header")), ignorenulls=True).over(seg),
-        "any_bad_line": F.max(bad_line.cast("int")).over(seg),
-    }).drop("_open")
-
-
-def _transaction_reason():
-    return (
-        F.when(F.col("ended") == 2, F.lit("aborted"))
+    lines = stage(journals.select("journal_path", "resource", "body"), _lines=F.split("body", JOURNAL_LINE_END)).drop("body")
+    marked = F.transform("_lines", lambda line, i: F.struct(
+        (i + 1).alias("pos"), F.regexp_extract(line, _MARKER, 1).alias("marker")))
+    lines = stage(lines, _markers=F.filter(marked, lambda m: m["marker"] != ""))
+    lines = stage(lines, _edges=_with_previous(F.col("_markers"))).drop("_markers")
+    lines = stage(
+        lines,
+        _starts=F.filter("_edges", lambda m: (m["marker"] == "TX") & ~m["open"]),
+        _ends=F.filter("_edges", lambda m: (m["marker"] != "TX") & m["open"]),
+    ).drop("_edges")
+
+    def transaction(start: Column, i: Column) -> Column:
+        end, before = F.get("_ends", i), F.get("_ends", i - 1)
+        above = _between(F.col("_lines"), F.coalesce(before["pos"], F.lit(0)) + 1, start["pos"])
+        return F.struct(
+            start["pos"].alias("tx_line"), end["marker"].alias("ended"),
+            F.filter(above, lambda line: line.rlike(_HEADER_MODIFIED)).alias("headers"),
+            F.when(end["marker"] == "TC", _between(F.col("_lines"), start["pos"] + 1, end["pos"])).alias("inside"))
+
+    txs = lines.select("journal_path", "resource", F.inline(F.transform("_starts", transaction)))
+    header = F.regexp_extract(F.get("headers", F.size("headers") - 1), _HEADER_MODIFIED, 1)
+    txs = stage(txs, tx_ts=parse_instant(header)).drop("headers")
+    txs = stage(txs, changes=F.when((F.col("ended") == "TC") & F.col("tx_ts").isNotNull(), _change_lines()))
+    return txs.select(
+        "journal_path", "resource", "tx_line", "tx_ts",
+        F.when(F.col("ended") == "TA", F.lit("aborted"))
         .when(F.col("ended").isNull(), F.lit("unterminated"))
-        .when(parse_instant(F.col("header_text")).isNull(), F.lit("bad_header"))
-        .when(F.col("any_bad_line") == 1, F.lit("bad_line"))
-    )
+        .when(F.col("tx_ts").isNull(), F.lit("bad_header"))
+        .when(F.exists("changes", lambda c: (c["op"] == "") | ~groups_ok(c["groups"])), F.lit("bad_line")).alias("reason"),
+        "changes")
+
+
+def _change_lines() -> Column:
+    """The non-blank lines inside a transaction: ``pos``, ``op`` (empty if it is no change) and ``groups``."""
+    numbered = F.transform("inside", lambda line, i: F.struct((F.col("tx_line") + i + 1).alias("pos"), line.alias("line")))
+    return F.transform(
+        F.filter(numbered, lambda x: ~x["line"].rlike(_BLANK)),
+        lambda x: F.struct(
+            x["pos"].alias("pos"), F.regexp_extract(x["line"], _CHANGE_PREFIX, 1).alias("op"),
+            split_statement(F.regexp_replace(x["line"], _CHANGE_PREFIX, "")).alias("groups")))
 
 
 def import_change_rows(journals: DataFrame) -> DataFrame:
@@ -98,25 +107,25 @@ def import_change_rows(journals: DataFrame) -> DataFrame:
     subjects belong to the journal's resource; blank nodes are scoped by the
     journal's path.
     """
-    return change_rows_from_lines(classify_lines(journals.where(F.col("resource").isNotNull())))
+    return change_rows(journal_transactions(journals.where(F.col("resource").isNotNull())))
 
 
-def change_rows_from_lines(lines: DataFrame) -> DataFrame:
-    """Change rows of the kept transactions, from :func:`classify_lines` output."""
-    kept = lines.where(
-        F.col("resource").isNotNull() & F.col("inside") & F.col("op").isNotNull() & F.col("tx_line").isNotNull() & _transaction_reason().isNull()
-    )
-    quads = kept.select(
-        "journal_path", "resource", "pos", "seg", "tx_line", "op",
-        parse_instant(F.col("header_text")).alias("tx_ts"),
-        built(("journal", "quad"), lambda: quad_from_groups(F.col("groups"), F.col("journal_path"))).alias("q"),
-    ).select("journal_path", "resource", "pos", "seg", "tx_line", "op", "tx_ts", *[F.col("q." + c).alias(c) for c in QUAD_COLUMNS])
-    first = quads.groupBy("journal_path", "resource", "seg", "tx_line", "tx_ts", "op", *QUAD_COLUMNS).agg(
-        F.min("pos").alias("pos"))
-    return first.select(
+def change_rows(transactions: DataFrame) -> DataFrame:
+    """Change rows of the kept transactions, from :func:`journal_transactions` output."""
+    kept = transactions.where(F.col("resource").isNotNull() & F.col("reason").isNull())
+
+    def firsts(op: str) -> Column:
+        keyed = F.transform(F.filter("changes", lambda c: c["op"] == op), lambda c: F.struct(
+            quad_from_groups(c["groups"], F.col("journal_path")).alias("q"), c["pos"].alias("pos")))
+        return F.array_sort(keyed)
+
+    kept = stage(kept, _A=built(("journal", "A"), lambda: firsts("A")), _D=built(("journal", "D"), lambda: firsts("D")))
+    by_op = F.array(*[F.struct(F.lit(op).alias("op"), built(("journal", "first", op), lambda: first_occurrences(
+        F.col(f"_{op}"))).alias("quads")) for op in "AD"])
+    return kept.select("journal_path", "resource", "tx_line", "tx_ts", F.inline(by_op)).select(
+        "journal_path", "resource", "tx_line", "tx_ts", "op", F.inline("quads")).select(
         "journal_path", "pos", "tx_line", "resource", partition_of(F.col("resource")).alias("partition"),
-        "tx_ts", "op", *QUAD_COLUMNS,
-    )
+        "tx_ts", "op", *QUAD_COLUMNS)
 
 
 IMPORT_COLUMNS = ["journal_path", "pos", "resource", "partition", "tx_ts", "op", *QUAD_COLUMNS]
@@ -135,14 +144,12 @@ def journal_quarantine(journals: DataFrame) -> DataFrame:
     is not one valid change).  A journal whose resource is unknown gives
     one more row, with a null ``tx_line`` and ``no_resource``.
     """
-    return quarantine_from_lines(classify_lines(journals), journals)
+    return quarantined(journal_transactions(journals), journals)
 
 
-def quarantine_from_lines(lines: DataFrame, journals: DataFrame) -> DataFrame:
-    """Quarantine rows from :func:`classify_lines` output, plus journals without a resource."""
-    bad = lines.where((F.col("pos") == F.col("tx_line"))).select(
-        "journal_path", F.col("tx_line").cast("int").alias("tx_line"), _transaction_reason().alias("reason"),
-    ).where(F.col("reason").isNotNull())
+def quarantined(transactions: DataFrame, journals: DataFrame) -> DataFrame:
+    """Quarantine rows from :func:`journal_transactions` output, plus journals without a resource."""
+    bad = transactions.where(F.col("reason").isNotNull()).select("journal_path", "tx_line", "reason")
     orphans = journals.where(F.col("resource").isNull()).select(
         "journal_path", F.lit(None).cast("int").alias("tx_line"), F.lit("no_resource").alias("reason"))
     return bad.unionByName(orphans)

@@ -91,14 +91,14 @@ def known_resources(store: Store) -> DataFrame:
 def import_journals(store: Store, journals: DataFrame) -> None:
     """Import stored journals into the change log, and quarantine what cannot be imported.
 
-    The journals' lines are classified once and kept for both outputs.
+    The journals' transactions are cut out once and kept for both outputs.
     """
-    lines = jr.classify_lines(journals).persist()
+    transactions = jr.journal_transactions(journals).persist()
     try:
-        store.write_batch("changes", "journals", replay.from_journals(jr.change_rows_from_lines(lines)))
-        store.write_batch("quarantine", "journals", jr.quarantine_from_lines(lines, journals))
+        store.write_batch("changes", "journals", replay.from_journals(jr.change_rows(transactions)))
+        store.write_batch("quarantine", "journals", jr.quarantined(transactions, journals))
     finally:
-        lines.unpersist()
+        transactions.unpersist()
     remember_resources(store, "journals")
 
 
