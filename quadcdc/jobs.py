@@ -220,7 +220,7 @@ def version_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-resource metadata table, written and read back."""
-    metadata = cl.replayed(cl.change_log(cl.open_inputs(spark, data_dir))).metadata()
+    metadata = cl.metadata(cl.change_log(cl.open_inputs(spark, data_dir)))
     return Store.create(spark, "metadata").publish("resources", "all", metadata)
 
 
@@ -240,7 +240,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-05-07T
 def version_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource's snapshot at each of its version times, written clustered by resource and version."""
     changes = materialize(cl.change_log(cl.open_inputs(spark, data_dir)))
-    versions = replay.version_snapshots(changes, cl.replayed(changes).resources)
+    versions = replay.version_snapshots(changes)
     return Store.create(spark, "versions").write_clustered("versions", versions, "resource", "version")
 
 
@@ -433,7 +433,7 @@ def export_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_metadata(spark: SparkSession, data_dir: str, context: str = METADATA_CONTEXT) -> DataFrame:
     """Every resource's metadata as a JSON-LD document that names ``context``, written one row per resource."""
-    docs = ex.export_metadata(backfilled(cl.open_inputs(spark, data_dir)).metadata(), context)
+    docs = ex.export_metadata(cl.metadata(cl.change_log(cl.open_inputs(spark, data_dir))), context)
     return Store.create(spark, "jsonld").publish("documents", "jsonld", docs)
 
 

@@ -80,26 +80,36 @@ def ordered(changes: DataFrame) -> DataFrame:
 
 
 def quad_state(changes: DataFrame) -> DataFrame:
-    """One row per ``(resource, quad)``: the last op, the latest change time, and description-graph times.
+    """One row per ``(resource, quad)``: the last op and the latest change time.
 
-    ``versions`` holds the distinct times of the quad's changes when its graph
-    is server- or user-managed, so the per-resource version list needs no
-    second pass over the change log.
+    ``version`` is null; see :func:`versioned_state`.
     """
-    desc = F.col("graph").isin(list(DESCRIPTION_GRAPHS))
-    return changes.groupBy("resource", *QUAD).agg(
-        F.max_by("op", change_order()).alias("last_op"),
-        F.max("tx_ts").alias("last_tx"),
-        F.collect_set(F.when(desc, F.col("tx_ts"))).alias("versions"),
-    ).withColumn("partition", partition_of(F.col("resource")))
+    state = changes.groupBy("resource", *QUAD).agg(F.max_by("op", change_order()).alias("last_op"), F.max("tx_ts").alias("last_tx"))
+    return state.withColumns({"version": no_time(), "partition": partition_of(F.col("resource"))})
+
+
+def versioned_state(changes: DataFrame) -> DataFrame:
+    """:func:`quad_state`, and one row per resource and time at which one of its description graphs changed.
+
+    The added rows have that time as ``version``, no quad and no last op.  A
+    change of a description graph is grouped twice, by its quad and by its time, so
+    one pass over the change log gives both and no quad carries a list of times.
+    """
+    described = F.col("graph").isin(list(DESCRIPTION_GRAPHS))
+    both = F.when(described, F.array(no_time(), F.col("tx_ts"))).otherwise(F.array(no_time()))
+    rows = changes.select("resource", "op", "tx_ts", change_order().alias("ord"), *QUAD, F.explode(both).alias("version"))
+    is_quad = F.col("version").isNull()
+    state = rows.withColumns({c: F.when(is_quad, F.col(c)) for c in QUAD}).groupBy("resource", *QUAD, "version").agg(
+        F.max_by(F.when(is_quad, F.col("op")), "ord").alias("last_op"), F.max("tx_ts").alias("last_tx"))
+    return state.withColumn("partition", partition_of(F.col("resource")))
 
 
 STATE_SCHEMA = ("resource string, " + ", ".join(f"{c} string" for c in QUAD)
                 + ", last struct<src: int, tx_ts: timestamp, k: bigint, op_rank: int>, last_tx timestamp")
 
 
-def no_times() -> Column:
-    return F.array().cast("array<timestamp>")
+def no_time() -> Column:
+    return F.lit(None).cast("timestamp")
 
 
 def folded(changes: DataFrame) -> DataFrame:
@@ -117,9 +127,10 @@ def folded_again(states: DataFrame) -> DataFrame:
 
 
 def state_of(states: DataFrame) -> DataFrame:
-    """Folded rows with their last op, as :func:`quad_state` gives them, without version times."""
+    """Folded rows with their last op, as :func:`quad_state` gives them."""
     op = F.when(F.col("last.op_rank") == 1, F.lit("D")).otherwise(F.lit("A"))
-    return states.select("resource", *QUAD, op.alias("last_op"), "last_tx", partition_of(F.col("resource")).alias("partition"))
+    return states.select("resource", *QUAD, op.alias("last_op"), "last_tx", no_time().alias("version"),
+                         partition_of(F.col("resource")).alias("partition"))
 
 
 def modified(quads: DataFrame) -> DataFrame:
@@ -133,17 +144,6 @@ def description_times(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("graph").isin(list(DESCRIPTION_GRAPHS))).select("resource", "tx_ts").distinct()
 
 
-def with_versions(resources: DataFrame, times: DataFrame) -> DataFrame:
-    """Resources with their sorted version times; ``times`` may repeat a pair.
-
-    Pairs are made distinct before any array is built, so an array never holds
-    more than one entry per version.
-    """
-    lists = times.select("resource", "tx_ts").distinct().groupBy("resource").agg(
-        F.array_sort(F.collect_list("tx_ts")).alias("versions"))
-    return resources.join(lists, "resource", "left").withColumn("versions", F.coalesce("versions", no_times()))
-
-
 def version_lists(changes: DataFrame) -> DataFrame:
     """The sorted version times of each resource with change rows.
 
@@ -156,11 +156,15 @@ def version_lists(changes: DataFrame) -> DataFrame:
     return lists.select(partition_of(F.col("resource")).alias("partition"), "resource", "versions")
 
 
-def metadata(quads: DataFrame, times: DataFrame) -> DataFrame:
-    """The metadata row of each resource, from its quads and its version times."""
-    described = resource_state(quads.withColumn("versions", no_times())).drop("versions")
-    return with_versions(described, times).select(
-        "partition", "resource", "interaction_model", "types", "inbox", "modified", "versions")
+def metadata(quads: DataFrame) -> DataFrame:
+    """The metadata row of each resource, from its quads and a row for each of its versions."""
+    return resource_state(quads).select("partition", "resource", "interaction_model", "types", "inbox", "modified", "versions")
+
+
+def with_times(quads: DataFrame, times: DataFrame) -> DataFrame:
+    """Quads as :func:`quad_state` gives them, with a row for each distinct pair of ``times`` (resource, tx_ts)."""
+    versions = times.select("resource", F.col("tx_ts").alias("version")).distinct()
+    return quads.unionByName(versions, allowMissingColumns=True)
 
 
 def _own(c: str, graph: str, predicate: str) -> Column:
@@ -179,7 +183,8 @@ def resource_state(quads: DataFrame) -> DataFrame:
     ``types`` the sorted user-managed ``rdf:type`` objects, ``inbox`` the
     greatest user-managed ``ldp:inbox``, all from live quads whose subject is
     the resource.  ``modified`` is the latest change time of any graph and
-    ``versions`` the sorted times of changes to the description graphs.
+    ``versions`` the sorted times of changes to the description graphs, if
+    ``quads`` has a row for each (see :func:`versioned_state`).
     """
     live = F.col("last_op") == "A"
     agg = quads.groupBy("resource").agg(
@@ -187,15 +192,14 @@ def resource_state(quads: DataFrame) -> DataFrame:
         F.collect_set(_own("object", PREFER_USER_MANAGED, RDF_TYPE)).alias("types"),
         F.max(_own("object", PREFER_USER_MANAGED, LDP_INBOX)).alias("inbox"),
         F.max("last_tx").alias("modified"),
-        F.collect_set(F.when(F.size("versions") > 0, F.col("versions"))).alias("_version_sets"),
+        F.array_sort(F.collect_list("version")).alias("versions"),
         F.count(F.when(live & (F.col("graph") == PREFER_CONTAINMENT), F.lit(1))).alias("children"),
         F.count(F.when(live & (F.col("graph") == PREFER_MEMBERSHIP), F.lit(1))).alias("members"),
     )
     return agg.select(
         partition_of(F.col("resource")).alias("partition"), "resource", "interaction_model",
         F.array_sort("types").alias("types"), "inbox", "modified",
-        F.array_sort(F.array_distinct(F.flatten("_version_sets"))).alias("versions"),
-        "children", "members",
+        "versions", "children", "members",
     )
 
 
@@ -256,7 +260,7 @@ def net_changes(changes: DataFrame, from_ts, to_ts) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
-def version_snapshots(changes: DataFrame, resources: DataFrame) -> DataFrame:
+def version_snapshots(changes: DataFrame) -> DataFrame:
     """Each resource's snapshot at each of its version times.
 
     The change history of every ``(resource, quad)`` is cut into validity
@@ -275,7 +279,7 @@ def version_snapshots(changes: DataFrame, resources: DataFrame) -> DataFrame:
         "first_msg": F.min(F.when(F.col("src") == MESSAGE_SOURCE, F.col("tx_ts"))).over(
             Window.partitionBy("resource", *QUAD)),
     })
-    versions = resources.select("resource", F.explode("versions").alias("version"))
+    versions = description_times(changes).withColumnRenamed("tx_ts", "version")
     span = versions.groupBy("resource").agg(F.min("version").alias("v0"), F.max("version").alias("v1"))
     adds = intervals.where(F.col("op") == "A").join(span, "resource").where(
         (F.col("tx_ts") <= F.col("v1")) & (F.col("end").isNull() | (F.col("end") > F.col("v0"))))

@@ -113,16 +113,16 @@ class Replayed:
 
     def snapshot(self) -> DataFrame:
         quads = self.shared_quads()
-        return replay.snapshot(quads, replay.resource_state(quads))
+        return replay.snapshot(quads, replay.modified(quads))
 
     def live(self) -> DataFrame:
         return replay.live_quads(self._quads)
 
-    def metadata(self) -> DataFrame:
-        return self.resources.select(
-            "partition", "resource", "interaction_model", "types", "inbox", "modified", "versions")
-
 
 def replayed(changes: DataFrame) -> Replayed:
     return Replayed(replay.quad_state(changes))
 
+
+def metadata(changes: DataFrame) -> DataFrame:
+    """The metadata row of every resource with change rows."""
+    return replay.metadata(replay.versioned_state(changes))

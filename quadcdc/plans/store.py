@@ -123,10 +123,7 @@ class Store:
 
     def current_quads(self, resources: DataFrame | None = None) -> DataFrame:
         """The latest change of each quad, of some resources or of all, as :func:`quadcdc.operators.replay.quad_state`."""
-        states = self._states(self._parts())
-        if resources is not None:
-            states = states.join(resources.select("resource").distinct(), "resource", "left_semi")
-        return replay.state_of(replay.folded_again(states))
+        return replay.state_of(replay.folded_again(_only(self._states(self._parts()), resources)))
 
     def current_snapshot(self, resources: DataFrame | None = None) -> DataFrame:
         """The live quads of each resource and its ``dcterms:modified`` quad."""
@@ -135,5 +132,10 @@ class Store:
 
     def current_resources(self, resources: DataFrame | None = None) -> DataFrame:
         """The metadata of each resource."""
-        times = self.read_table("versions", "resource string, tx_ts timestamp")
-        return replay.metadata(self.current_quads(resources), times)
+        times = _only(self.read_table("versions", "resource string, tx_ts timestamp"), resources)
+        return replay.metadata(replay.with_times(self.current_quads(resources), times))
+
+
+def _only(rows: DataFrame, resources: DataFrame | None) -> DataFrame:
+    """The rows of some resources, or all."""
+    return rows if resources is None else rows.join(resources.select("resource").distinct(), "resource", "left_semi")
