@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import hashlib
 import re
 import uuid
 import zlib
@@ -22,42 +23,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadcdc.llm.common import open_store
+from quadcdc.llm.common import open_store, written
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, n_records long, n_bytes long"
+HEADERS = "page_id long, url string, sha1 string, n_bytes long, pack string, at long, length long"
+HEADER_COLUMNS = [column.split()[0] for column in HEADERS.split(", ")]
 RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
            "refers_to long, offset long, file string")
 
 
-def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``page_id, url, html, sha1, original, is_original`` per page.
+def set_payloads_aside(pages: DataFrame, folder: str) -> DataFrame:
+    """Write every payload, compressed, into pack files under ``folder``; returns a header per page.
 
-    ``original`` is the page that keeps the response.  Payloads shorter than
-    ``min_bytes`` are all originals.  Of rows with the same id and payload one
-    is the original; a null id counts as the smallest.
+    Headers say where the payload lies: ``page_id, url, sha1, n_bytes, pack,
+    at, length``.  They are written before they are returned, so every reader
+    sees the same ones.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), F.monotonically_increasing_id().alias("row"))
-    rows = rows.withColumn("sha1", F.sha1("html"))
-    headers = rows.where(F.octet_length("html") >= min_bytes).select("sha1", "page_id", "row")
-    originals = headers.groupBy(F.col("sha1").alias("digest")).agg(F.max(F.struct("page_id", "row")).alias("kept"))
-    return (rows.join(originals, rows.sha1 == originals.digest, "left")
-            .select("page_id", "url", "html", "sha1", F.col("kept.page_id").alias("original"),
-                    F.coalesce(F.col("kept.row") == F.col("row"), F.lit(True)).alias("is_original")))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(folder)
+        name, out, at = uuid.uuid4().hex, None, 0
+        for batch in batches:
+            out = out or store.open_output_stream(f"{path}/{name}", compression=None)
+            shas, sizes, starts, lengths = [], [], [], []
+            for html in batch.column("html").to_pylist():
+                payload = html.encode()
+                data = zlib.compress(payload, 1)
+                out.write(data)
+                shas.append(hashlib.sha1(payload).hexdigest())
+                sizes.append(len(payload))
+                starts.append(at)
+                lengths.append(len(data))
+                at += len(data)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(shas, pa.string()), pa.array(sizes, pa.int64()),
+                 pa.array([name] * len(shas), pa.string()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())],
+                HEADER_COLUMNS)
+        if out is not None:
+            out.close()
+
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
+    return written(rows.mapInArrow(write, HEADERS), "payload-headers")
+
+
+def mark_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Headers with ``original``, the page that keeps the response, and ``is_original``.
+
+    Payloads shorter than ``min_bytes`` are all originals.  Of rows with the
+    same id and payload one is the original; a null id counts as the smallest.
+    """
+    originals = headers.where(F.col("n_bytes") >= min_bytes).groupBy(F.col("sha1").alias("digest")).agg(
+        F.max(F.struct("page_id", "pack", "at")).alias("kept"))
+    is_original = (F.col("kept.pack") == F.col("pack")) & (F.col("kept.at") == F.col("at"))
+    return headers.join(originals, headers.sha1 == originals.digest, "left").select(
+        *HEADER_COLUMNS, F.col("kept.page_id").alias("original"), F.coalesce(is_original, F.lit(True)).alias("is_original"))
 
 
 def record_uri(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def render_record(page_id: int | None, url: str | None, html: str, sha1: str, refers_to: int | None, is_original: bool,
-                  date: str) -> bytes:
-    """One record, not compressed.  A revisit keeps the response's HTTP headers, but not its payload."""
-    payload = html.encode()
+def render_record(page_id: int | None, url: str | None, sha1: str, n_bytes: int, payload: bytes | None,
+                  refers_to: int | None, date: str) -> bytes:
+    """One record, not compressed.  A revisit, without a payload, keeps the response's HTTP headers."""
+    is_original = payload is not None
     digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {n_bytes}\r\n\r\n".encode()
     block = http + payload if is_original else http
     head = ["WARC/1.1", f"WARC-Type: {'response' if is_original else 'revisit'}",
             f"WARC-Record-ID: {record_uri(page_id)}", f"WARC-Date: {date}"]
@@ -74,30 +106,48 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: dt.d
     """Write one record per page (page_id, url, html) into archives under ``folder``; returns the manifest.
 
     A null payload counts as empty.  An empty table gives an empty manifest.
+    Only headers are shuffled by digest: payloads wait in pack files, and each
+    writer takes those of its responses from the packs it works through.
     """
     stamp = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     store, path = open_store(folder)
-    store.create_dir(path, recursive=True)
+    packs = f"payloads-{uuid.uuid4().hex}"
+    store.create_dir(f"{path}/{packs}", recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, records, size = None, 0, 0
+        pack, open_pack = None, None
         name = f"pages-{uuid.uuid4().hex}.warc.gz"
         target, base = open_store(folder)
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row in batch.to_pylist():
                 if out is None:
                     out = target.open_output_stream(f"{base}/{name}", compression=None)
+                payload = None
+                if row["is_original"]:
+                    if row["pack"] != open_pack:
+                        if pack is not None:
+                            pack.close()
+                        pack, open_pack = target.open_input_file(f"{base}/{packs}/{row['pack']}"), row["pack"]
+                    payload = zlib.decompress(pack.read_at(row["length"], row["at"]))
+                record = render_record(row["page_id"], row["url"], row["sha1"], row["n_bytes"], payload, row["original"], stamp)
                 gz = zlib.compressobj(6, wbits=31)
-                data = gz.compress(render_record(*row, date=stamp)) + gz.flush()
+                data = gz.compress(record) + gz.flush()
                 out.write(data)
                 records += 1
                 size += len(data)
+        if pack is not None:
+            pack.close()
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name]), pa.array([records]), pa.array([size])], ["file", "n_records", "n_bytes"])
 
-    mark_revisits(pages, min_bytes).mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    headers = set_payloads_aside(pages, f"{folder}/{packs}")
+    n_packs = headers.select("pack").distinct().count()
+    by_pack = mark_revisits(headers, min_bytes).repartition(max(1, n_packs), "pack").sortWithinPartitions("pack", "at")
+    by_pack.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    store.delete_dir(f"{path}/{packs}")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
@@ -135,8 +185,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import hashlib
-
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                             ("offset", pa.int64()), ("file", pa.string())])

@@ -135,6 +135,44 @@ def test_archives_store_a_payload_once(spark):
                    (5, 2, "response", None)}
 
 
+def test_archives_equal_brute_force(spark):
+    r = random.Random(4)
+    rows = [(i, r.choice(["https://a.example/x y", None]), r.choice([None, "", "é" * 5000, "<p>one", "<p>two", f"<p>{i}"]),
+             "own", 7, 8) for i in range(300)]
+    columns = "page_id long, url string, html string, sha1 string, pack long, at long"
+    last = {}
+    for page_id, _, html, *_ in rows:
+        last[html or ""] = page_id
+    for size in (0, 6):
+        def kept(page_id, html):
+            return page_id == last[html] or len(html.encode()) < size
+        want = [(i, len((h or "").encode()), *(("response", None) if kept(i, h or "") else ("revisit", last[h or ""])))
+                for i, _, h, *_ in rows]
+        folder = run_folder(spark, "test-archives")
+        warc.write_archives(spark.createDataFrame(rows, columns).repartition(5), folder, min_bytes=size)
+        got = warc.read_archives(spark, folder).select("page_id", "payload_bytes", "record_type", "refers_to")
+        assert sorted(map(tuple, got.collect()), key=lambda x: x[0]) == want
+        assert not any("payloads" in name for name in os.listdir(folder.removeprefix("file:")))
+
+
+def test_repeated_rows_and_an_empty_table_in_archives(spark):
+    schema = "page_id long, url string, html string"
+    for rows in ([(1, "u", "same")] * 3 + [(None, "u", "same")], []):
+        folder = run_folder(spark, "test-archives")
+        warc.write_archives(spark.createDataFrame(rows, schema), folder)
+        kinds = [x.record_type for x in warc.read_archives(spark, folder).collect()]
+        assert sorted(kinds) == ["response", "revisit", "revisit", "revisit"][:len(rows)]
+
+
+def test_the_same_documents_train_the_same_dictionary(spark):
+    rows = [(i, f"text {i} " + "word and number " * (i % 50)) for i in range(3000)] + [(None, "long " * 9000)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    path = tokenizer("byte_bpe_50k.json")
+    trained = token_files.train_dictionary(docs, path)
+    assert trained and token_files.train_dictionary(docs.repartition(4, "text"), path) == trained
+    assert token_files.train_dictionary(docs.where("doc_id is null and false"), path) == b""
+
+
 def test_near_duplicates_equal_brute_force(spark):
     r = random.Random(5)
     base = [" ".join(f"w{r.randrange(500)}" for _ in range(300)) for _ in range(40)]
