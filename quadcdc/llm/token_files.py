@@ -47,24 +47,35 @@ MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_bytes lon
 def train_dictionary(documents: DataFrame, tokenizer_path: str) -> bytes:
     """A compression dictionary from a bounded sample; it changes the files' size, never their ids.
 
+    The sample holds the documents with the smallest hashes of their ids, from
+    anywhere in the table, and of a long document a part that its content picks.
     Too few documents to train on give an empty dictionary.
     """
-    sample = documents.select("text").where("text <> ''").limit(SAMPLE_DOCUMENTS)
+    place = F.xxhash64("doc_id")
+    last = documents.select(place.alias("place")).orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
+    sample = documents.where((place <= F.lit(last)) & (F.col("text") != "")).select("text").limit(SAMPLE_DOCUMENTS)
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for b in batches:
             for texts in in_slices(b.column(0).to_pylist()):
-                coded = [c[:SAMPLE_BYTES] for c in encoder.encode(texts)]
+                coded = [_part(c) for c in encoder.encode(texts)]
                 yield pa.RecordBatch.from_arrays([pa.array(coded, pa.binary())], ["ids"])
 
-    arrays = [bytes(r.ids) for r in sample.mapInArrow(ids, "ids binary").collect()]
+    arrays = sorted(bytes(r.ids) for r in sample.mapInArrow(ids, "ids binary").collect())
     try:
         return zstd.train_dictionary(DICTIONARY_BYTES, arrays, k=512, d=8).as_bytes()
     except zstd.ZstdError:
         return b""
 
 
+def _part(ids: bytes) -> bytes:
+    """At most ``SAMPLE_BYTES`` of a document's ids, from a place that depends on all of them."""
+    spare = max(0, len(ids) - SAMPLE_BYTES) // 4
+    start = zlib.crc32(ids) % (spare + 1) * 4
+    return ids[start:start + SAMPLE_BYTES]
+
+
 def _dictionary(data: bytes) -> dict:
     return {"dict_data": zstd.ZstdCompressionDict(data)} if data else {}
 
