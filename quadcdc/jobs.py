@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from quadcdc.functions.keys import partition_of as partition_of_key
 from quadcdc.functions.keys import public_url
 from quadcdc.operators import coalesce as co
+from quadcdc.operators import corrections as corr
 from quadcdc.operators import export as ex
+from quadcdc.operators import feed
 from quadcdc.operators import history
 from quadcdc.operators import journals as jr
 from quadcdc.operators import messages as msg
@@ -23,7 +25,7 @@ from quadcdc.operators import rebuilds
 from quadcdc.operators import replay
 from quadcdc.operators import routing as rt
 from quadcdc.plans import changelog as cl
-from quadcdc.plans import hierarchy
+from quadcdc.plans import cycles, hierarchy, rewrite
 from quadcdc.plans import service as svc
 from quadcdc.plans.store import Store
 from quadcdc.session import materialize
@@ -275,6 +277,55 @@ def prune_history(spark: SparkSession, data_dir: str, horizon: str = "2026-05-07
     return Store.create(spark, "pruned").publish("changes", "all", kept)
 
 
+def _stored_changes(store: Store) -> DataFrame:
+    return svc.read_changes(store).select("partition", "resource", "tx_ts", "seq", "pos", "op", *QUAD)
+
+
+def erase_resources(spark: SparkSession, data_dir: str, root: str = "repo:library/collections") -> DataFrame:
+    """Take down a resource, everything beneath it and every link to them; returns the remaining change table.
+
+    The store is filled from the inputs and then rewritten: snapshots, metadata
+    and rejected messages lose them as well.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    old, new = Store.create(spark, "before-takedown"), Store.create(spark, "takedown")
+    svc.backfill(old, inputs)
+    rewrite.erase(old, new, root)
+    return _stored_changes(new)
+
+
+def move_resources(spark: SparkSession, data_dir: str, from_root: str = "repo:lab",
+                   to_root: str = "repo:archive/lab") -> DataFrame:
+    """Move a tenant or container with all beneath it, its history and all references; returns the new change table.
+
+    Raises :class:`quadcdc.plans.rewrite.MoveError` if a new key is taken or not routable.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    old, new = Store.create(spark, "before-move"), Store.create(spark, "moved")
+    svc.backfill(old, inputs)
+    rewrite.move(old, new, from_root, to_root, inputs.tenants)
+    return _stored_changes(new)
+
+
+def arrival_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quads whose present state differs when changes are ordered by producer time instead of arrival."""
+    return corr.arrival_order_conflicts(cl.change_log(cl.open_inputs(spark, data_dir), journals=False))
+
+
+def undo_changes(spark: SparkSession, data_dir: str, partition: str = "library", from_ts: str = "2026-05-06T00:00:00Z",
+                 to_ts: str = "2026-05-07T00:00:00Z") -> DataFrame:
+    """Cancel what a faulty producer did to one partition in a time range; returns the corrections.
+
+    They are appended to the change table as one transaction after all others
+    and folded into the state, and a refresh of each corrected resource is requested.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "undo")
+    svc.import_and_fold(store, inputs.journals())
+    svc.upsert(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
+    return svc.undo(store, "undo", partition, from_ts, to_ts)
+
+
 # --- Links between resources ---------------------------------------------------
 
 def orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,6 +342,12 @@ def container_subtree(spark: SparkSession, data_dir: str, root: str = "repo:libr
         replay.live_quads(quads), cl.known_resources(quads), root, Store.create(spark, "subtree"))
 
 
+def containment_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resources that several containers hold, and containers that hold themselves, directly or through others."""
+    live = cl.replayed(cl.change_log(cl.open_inputs(spark, data_dir))).live()
+    return cycles.containment_faults(hierarchy.containment_links(live), Store.create(spark, "containment"))
+
+
 # --- Coalescing --------------------------------------------------------------
 
 def coalesce_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +417,23 @@ def custom_event_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return nt.build_notifications(inputs.messages(), inputs.tenants, serializer=compact_event)
 
 
+def change_feed(spark: SparkSession, data_dir: str, page_size: int = 1000,
+                collection: str = "http://repo.example.org/changes") -> DataFrame:
+    """All change notifications as one ordered collection in pages, for harvesters that were away.
+
+    A document per page goes to ``pages``, and one with the total and the
+    first and last page to ``entry``.
+    """
+    inputs = cl.open_inputs(spark, data_dir)
+    store = Store.create(spark, "feed")
+    events = store.publish("events", "all", nt.build_notifications(inputs.messages(), inputs.tenants, keep=("ts",)))
+    entries = store.publish("entries", "all", feed.numbered(events, page_size))
+    total, last = entries.agg(F.count(F.lit(1)), F.coalesce(F.max("page"), F.lit(0))).first()
+    store.write_batch("pages", "all", feed.page_documents(entries, collection, last))
+    store.write_batch("entry", "all", feed.entry_document(spark, collection, total, last))
+    return entries.select("position", "page", "source_seq", "object_id", "event_type", F.col("ts").alias("published"))
+
+
 def refresh_requests(inputs: cl.Inputs) -> DataFrame:
     """The distinct cache-refresh messages."""
     return msg.distinct_messages(inputs.messages((CACHE_REFRESH,)))
@@ -529,8 +603,10 @@ def refresh_and_notify(spark: SparkSession, data_dir: str, window_seconds: int =
     Requests are the coalesced accepted change messages plus the distinct
     refresh-topic messages.
     """
-    inputs = cl.open_inputs(spark, data_dir)
-    store = Store.create(spark, "refresh")
+    return _refreshed(cl.open_inputs(spark, data_dir), Store.create(spark, "refresh"), window_seconds)
+
+
+def _refreshed(inputs: cl.Inputs, store: Store, window_seconds: int) -> DataFrame:
     svc.import_and_fold(store, inputs.journals())
     dirty = svc.apply_changes(store, "backfill", inputs.messages(msg.CHANGE_TOPIC_NAMES), inputs.tenants)
     requests = svc.coalesced_requests(dirty, window_seconds).unionByName(
@@ -538,6 +614,17 @@ def refresh_and_notify(spark: SparkSession, data_dir: str, window_seconds: int =
     return svc.refresh_and_notify(store, "requests-0", requests, inputs.tenants, ["backfill"])
 
 
+def deliver_to_inboxes(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
+    """The notifications of :func:`refresh_and_notify` addressed to the inbox that their resource names.
+
+    They are written to the ``outbox`` table; a retry writes none again.
+    """
+    store = Store.create(spark, "deliveries")
+    notifications = _refreshed(cl.open_inputs(spark, data_dir), store, window_seconds)
+    store.write_once("outbox", "requests-0", feed.addressed(notifications, replay.inboxes(store.current_quads())))
+    return store.read_batch("outbox", "requests-0")
+
+
 # --- Streaming ----------------------------------------------------------------
 
 def read_messages(spark: SparkSession, data_dir: str, topics=ALL_TOPICS) -> DataFrame:

@@ -39,10 +39,12 @@ def activity_stream_json(fields: dict) -> Column:
     ))
 
 
-def notifications(decoded: DataFrame, seq_col: str = "seq", serializer: Serializer = activity_stream_json) -> DataFrame:
+def notifications(decoded: DataFrame, seq_col: str = "seq", serializer: Serializer = activity_stream_json,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Events for routed messages with a valid payload: ``key, object_id, event_type, <seq_col>, value``.
 
-    ``decoded`` carries ``key, seq, ts, base_url, routable`` and ``nq_valid``.
+    ``decoded`` carries ``key, seq, ts, base_url, routable`` and ``nq_valid``;
+    its columns named in ``keep`` follow.
     """
     df = decoded.where(F.col("routable") & F.col("nq_valid"))
     df = df.withColumn("object_id", public_url(F.col("key"), F.col("base_url")))
@@ -50,13 +52,13 @@ def notifications(decoded: DataFrame, seq_col: str = "seq", serializer: Serializ
               "quads": F.col("nq_quads")}
     out = df.select(
         "key", "object_id", F.lit(EVENT_TYPE).alias("event_type"), F.col("seq").alias(seq_col),
-        serializer(fields).alias("value"),
+        serializer(fields).alias("value"), *keep,
     )
     return out.where(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
 
 
 def build_notifications(messages: DataFrame, tenants: Tenants,
-                        serializer: Serializer = activity_stream_json) -> DataFrame:
+                        serializer: Serializer = activity_stream_json, keep: tuple[str, ...] = ()) -> DataFrame:
     """At most one event per message (distinct ``seq``), for routable keys with valid payloads."""
     decoded = classify_messages(distinct_messages(messages), tenants, route_columns=("base_url",))
-    return notifications(decoded, "source_seq", serializer)
+    return notifications(decoded, "source_seq", serializer, keep)

@@ -203,6 +203,12 @@ def resource_state(quads: DataFrame) -> DataFrame:
     )
 
 
+def inboxes(quads: DataFrame) -> DataFrame:
+    """``resource, inbox`` of the resources whose metadata name an inbox."""
+    inbox = _own("object", PREFER_USER_MANAGED, LDP_INBOX)
+    return quads.where(inbox.isNotNull()).groupBy("resource").agg(F.max("object").alias("inbox"))
+
+
 def live_quads(quads: DataFrame) -> DataFrame:
     """Rows of ``quad_state`` whose last change is an add, as snapshot rows."""
     return quads.where(F.col("last_op") == "A").select(*SNAPSHOT_COLUMNS)

@@ -25,6 +25,12 @@ def orphan_members(live: DataFrame, known: DataFrame, tenants: Tenants) -> DataF
     return routed.join(targets, F.col("object") == F.col("target"), "left_anti").select(*SNAPSHOT_COLUMNS)
 
 
+def containment_links(live: DataFrame) -> DataFrame:
+    """Distinct pairs of a container (``parent``) and an IRI that it holds (``iri``)."""
+    return live.where((F.col("graph") == PREFER_CONTAINMENT) & (F.col("object_kind") == "iri")).select(
+        F.col("resource").alias("parent"), F.col("object").alias("iri")).distinct()
+
+
 def container_subtree(live: DataFrame, known: DataFrame, root: str, store: Store) -> DataFrame:
     """Every IRI beneath ``root``: ``iri, depth, parent, stored``.
 
@@ -34,9 +40,7 @@ def container_subtree(live: DataFrame, known: DataFrame, root: str, store: Store
     one that is a level above.
     """
     spark = live.sparkSession
-    edges = store.publish("edges", "all", live.where(
-        (F.col("graph") == PREFER_CONTAINMENT) & (F.col("object_kind") == "iri")).select(
-        F.col("resource").alias("parent"), F.col("object").alias("iri")).distinct())
+    edges = store.publish("edges", "all", containment_links(live))
 
     def write_level(depth: int, rows: DataFrame) -> DataFrame:
         return store.publish("levels", str(depth), rows.select("iri", F.lit(depth).alias("depth"), "parent"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadcdc.operators import coalesce as co
+from quadcdc.operators import corrections as corr
 from quadcdc.operators import journals as jr
 from quadcdc.operators import messages as msg
 from quadcdc.operators import notify as nt
@@ -122,6 +123,24 @@ def upsert(store: Store, batch: str, messages: DataFrame, tenants: Tenants) -> N
     store.fold(batch)
 
 
+def undo(store: Store, batch: str, partition: str, from_ts, to_ts) -> DataFrame:
+    """Cancel the changes of a partition in ``[from_ts, to_ts)`` and return the corrections.
+
+    They are appended to the change log as a transaction just after its latest
+    one and folded into the state.  ``requests`` gets one refresh per corrected resource.
+    A retry ignores what the attempt before it appended, and so appends the same.
+    """
+    changes = store.read_table("changes", f"{CHANGE_SCHEMA}, batch string").where(F.col("batch") != batch)
+    corrected = store.publish("corrections", batch, corr.corrections(changes, partition, from_ts, to_ts))
+    after = changes.agg((F.max("tx_ts") + F.expr("interval 1 microsecond")).alias("at"))
+    at = after.select(F.unix_micros("at")).first()[0]
+    store.write_batch("changes", batch, corr.as_changes(corrected, F.timestamp_micros(F.lit(at))))
+    store.fold(batch)
+    store.write_batch("requests", batch, corrected.select(
+        F.lit(CACHE_REFRESH).alias("topic"), F.col("resource").alias("key"), F.lit(None).cast("string").alias("value")).distinct())
+    return corrected
+
+
 def judged_requests(store: Store, requests: DataFrame, tenants: Tenants) -> DataFrame:
     """Requests with ``routable``, the tenant's ``base_url`` and the ``reason`` why one can't be rebuilt, or null."""
     known = known_resources(store).select(F.col("resource").alias("_known_key"))
