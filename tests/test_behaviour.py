@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -300,3 +301,28 @@ def test_refresh_rebuilds_only_known_routable_resources(spark, tables):
     assert rows(jobs.known_resources(spark, folder), "seq") == {(2,)}
     events = jobs.refresh_and_notify(spark, folder).collect()
     assert [(e.request_seq, e.object_id) for e in events] == [(1, "https://plants.example/herbarium/sheet-12")]
+
+
+def test_outputs_of_a_decoded_batch_are_split_anew(spark, tables):
+    """However few partitions a batch comes in, its outputs read it in as many as its size asks for."""
+    folder = tables([(i, "containment-add", R, child(i), at(i)) for i in range(1, 500)])
+    inputs = cl.open_inputs(spark, folder)
+    partitions = {}
+
+    class Watched(Store):
+        def write_batch(self, table, batch, df):
+            if table == "dirty":
+                partitions[table] = df.rdd.getNumPartitions()
+            super().write_batch(table, batch, df)
+
+    store = Watched.create(spark, "watched")
+    kept = os.listdir(os.path.dirname(store.root))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        dirty = svc.apply_changes(store, "b", inputs.messages().coalesce(1), inputs.tenants)
+        assert dirty.count() == 499
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert partitions["dirty"] > 1
+    left = set(os.listdir(os.path.dirname(store.root))) - set(kept)
+    assert left == {os.path.basename(store.root)}  # what was written for the outputs alone is gone
