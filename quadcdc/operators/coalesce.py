@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Late-row detection cuts the sequence into blocks of this many numbers.
-SEQ_BLOCK = 1 << 20
+# Late-row detection cuts the sequence into blocks of this many numbers; one task reads whole blocks, payloads included.
+SEQ_BLOCK = 1 << 16
 
 
 def _earliest(group_cols) -> list:

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadcdc import jobs
+from quadcdc.operators import coalesce as co
 from quadcdc.operators.routing import SettingsError
 from quadcdc.plans import changelog as cl
 from quadcdc.plans import service as svc
@@ -326,3 +328,17 @@ def test_outputs_of_a_decoded_batch_are_split_anew(spark, tables):
     assert partitions["dirty"] > 1
     left = set(os.listdir(os.path.dirname(store.root))) - set(kept)
     assert left == {os.path.basename(store.root)}  # what was written for the outputs alone is gone
+
+
+def test_late_messages_are_found_in_many_tasks(spark):
+    n = 300_000
+    messages = spark.range(n).select(
+        F.col("id").alias("seq"), F.lit(R).alias("key"), F.lit("").alias("value"), F.timestamp_seconds("id").alias("ts"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        flagged = co.late_messages(messages).groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("rows"), F.count_if("late").alias("late")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(r["rows"] for r in flagged) == n and not any(r["late"] for r in flagged)
+    assert max(r["rows"] for r in flagged) < n
