@@ -61,6 +61,15 @@ def test_encoding_in_halves_equals_encoding_at_once(spark, documents):
                    for r in documents.collect()}
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_decoded_as_the_tokenizer_does(name):
+    path = tokenizer(name)
+    texts = ["", " ", "Two words, and 12.5%", "İ é ﬁ \x00 😀", "<|endoftext|> a <|startoftext|>"]  # made up for the test
+    ids = [words.load_tokenizer(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert bpe.text_decoder(path)([np.array(i, "<u4").tobytes() for i in ids]) == [
+        words.load_tokenizer(path).decode(i, skip_special_tokens=False).encode() for i in ids]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_random_texts_get_the_ids_of_the_tokenizer(name):
     r = random.Random(8)
