@@ -26,6 +26,7 @@ from quadcdc.operators import messages as msg
 from quadcdc.plans import changelog as cl
 from quadcdc.plans import service as svc
 from quadcdc.plans.store import Store
+from quadcdc.session import written
 from quadcdc.sources import tables
 from quadcdc.sources.sinks import Sink
 from quadcdc.streaming.windows import coalesce_panes, coalesce_windows
@@ -84,8 +85,7 @@ def start_refresh(inputs: cl.Inputs, store: Store, name: str = "refresh", window
     source = announced_stream(store).unionByName(direct, allowMissingColumns=True)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
+        with written(batch) as batch:
             changed = [r["changes"] for r in batch.where("changes IS NOT NULL").select("changes").distinct().collect()]
             requests = msg.distinct_messages(batch.where("changes IS NULL").select(*REQUEST_COLUMNS))
             if changed:
@@ -95,8 +95,6 @@ def start_refresh(inputs: cl.Inputs, store: Store, name: str = "refresh", window
             sent = svc.refresh_and_notify(store, tag, requests, inputs.tenants, changed)
             if sink:
                 sink(sent.select("key", "value", F.concat_ws("#", "key", "request_seq").alias("record_id")), tag)
-        finally:
-            batch.unpersist()
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", store.path(f"_checkpoints/{name}"))
     return _trigger(writer, processing_seconds).start()
@@ -119,13 +117,10 @@ def start_refresh_event_time(inputs: cl.Inputs, store: Store, name: str = "refre
         announced_stream(store), allowMissingColumns=True)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
+        with written(batch) as batch:
             changed = [r["changes"] for r in batch.where("changes IS NOT NULL").select("changes").distinct().collect()]
             requests = batch.where("changes IS NULL").dropDuplicates(["coalesced", "seq"]).select(*REQUEST_COLUMNS)
             svc.refresh_and_notify(store, batch_name(name, batch, batch_id), requests, inputs.tenants, changed)
-        finally:
-            batch.unpersist()
 
     writer = source.writeStream.outputMode("append").foreachBatch(each).option(
         "checkpointLocation", store.path(f"_checkpoints/{name}"))

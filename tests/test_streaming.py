@@ -196,6 +196,24 @@ def test_a_retried_refresh_sends_nothing_twice(spark, tables):
     assert sent[0] == sent[1] == rows(store.read_table("notifications").drop("batch")) and len(sent[0]) == 3
 
 
+def test_refresh_requests_are_read_from_files_that_go_afterwards(spark, tables, monkeypatch, capsys):
+    inputs = cl.open_inputs(spark, tables([(i, "cache-refresh", "repo:herbarium/ferns", "", at(i)) for i in range(3)]))
+    store = Store.create(spark, "direct")
+    for table in ("dirty", "announced"):
+        os.makedirs(store.path(table))
+    counts, kept = [], set(os.listdir(os.path.dirname(store.root)))
+
+    def seen(store, batch, requests, tenants, changed):
+        counts.append(requests.count())
+        requests.explain()
+
+    monkeypatch.setattr(svc, "refresh_and_notify", seen)
+    stream.start_refresh(inputs, store).awaitTermination()
+    plan = capsys.readouterr().out
+    assert counts == [3] and "FileScan parquet" in plan and "InMemoryTableScan" not in plan
+    assert set(os.listdir(os.path.dirname(store.root))) == kept
+
+
 def test_panes_fire_after_their_delay(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
