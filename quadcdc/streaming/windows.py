@@ -45,12 +45,20 @@ def coalesce_windows(stream: DataFrame, window_seconds: int = 1, lateness_second
     )
 
 
+def earliest_of_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The earliest message of each key in each batch, with the number of the key's ``deliveries`` there."""
+    for rows in batches:
+        firsts = rows.sort_values(["ts", "seq"]).drop_duplicates("key")
+        yield firsts.assign(deliveries=firsts["key"].map(rows["key"].value_counts()))
+
+
 def coalesce_panes(stream: DataFrame, delay_seconds: float) -> DataFrame:
     """One row per key and pane, in :data:`PANE_SCHEMA`: the earliest message and the number of deliveries.
 
     A pane opens with its key's first message and fires ``delay_seconds`` of
     processing time later; the next message opens a new one.  State is one
-    small row per open pane.
+    small row per open pane.  The messages of a key are combined before they are
+    dealt by key, so a hot key doesn't send all of them to one task.
     """
     columns = ["key", "seq", "value", "ts", "deliveries", "opened_at", "fired_at"]
     wait = max(int(delay_seconds * 1000), 1)
@@ -71,14 +79,15 @@ def coalesce_panes(stream: DataFrame, delay_seconds: float) -> DataFrame:
         ts, seq, value, deliveries, since = opened or (None, None, None, 0, now)
         for rows in batches:
             first = rows.sort_values(["ts", "seq"]).iloc[0]
-            deliveries += len(rows)
+            deliveries += int(rows["deliveries"].sum())
             if ts is None or (first["ts"], first["seq"]) < (ts, seq):
                 ts, seq, value = int(first["ts"]), int(first["seq"]), first["value"]
         state.update((ts, seq, value, deliveries, since))
         state.setTimeoutDuration(max(since + wait - now, 1))
 
     rows = stream.where(F.col("key").isNotNull()).select("key", "seq", "value", F.unix_micros("ts").alias("ts"))
-    panes = rows.groupBy("key").applyInPandasWithState(
+    firsts = rows.mapInPandas(earliest_of_keys, "key string, seq bigint, value string, ts bigint, deliveries bigint")
+    panes = firsts.groupBy("key").applyInPandasWithState(
         pane, "key string, seq bigint, value string, ts bigint, deliveries bigint, opened_at bigint, fired_at bigint",
         "ts bigint, seq bigint, value string, deliveries bigint, opened bigint", "append", GroupStateTimeout.ProcessingTimeTimeout)
     return panes.withColumns({"ts": F.timestamp_micros("ts"), "opened_at": F.timestamp_millis("opened_at"),

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from quadcdc.plans.store import Store
 from quadcdc.sources.sinks import TopicSink
 from quadcdc.sources.tables import MESSAGE_SCHEMA, TopicSource
 from quadcdc.streaming import service as stream
-from quadcdc.streaming.windows import PANE_SCHEMA, start_coalescing
+from quadcdc.streaming.windows import PANE_SCHEMA, earliest_of_keys, start_coalescing
 from tests.conftest import MESSAGE_TYPE, at, rows
 from tests.model import CONTAINMENT
 
@@ -244,6 +245,14 @@ def test_panes_fire_after_their_delay(spark, tmp_path):
     assert all(r[6] - r[5] >= dt.timedelta(seconds=4) for r in [*first, third])
 
 
+def test_messages_of_a_key_are_combined_before_they_are_dealt():
+    columns = ["key", "seq", "value", "ts"]
+    batches = [pd.DataFrame([("a", 3, "x", 5), ("a", 1, None, 5), ("b", 2, "y", 1), ("a", 4, "z", 9)], columns=columns),
+               pd.DataFrame([("a", 5, "w", 2)], columns=columns), pd.DataFrame([], columns=columns)]
+    got = [{tuple(r) for r in b.astype(object).itertuples(index=False)} for b in earliest_of_keys(batches)]
+    assert got == [{("a", 1, None, 5, 3), ("b", 2, "y", 1, 1)}, {("a", 5, "w", 2, 1)}, set()]
+
+
 def test_panes_of_the_dirty_stream(spark, small_dir):
     got = jobs.coalesce_triggered(spark, small_dir).collect()
     accepted = jobs.union_changes(spark, small_dir)
